@@ -196,3 +196,17 @@ def table_self_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TABLE_SELF_DIFF_SQL = "SELECT rec_id, 'left' AS side FROM raw_people WHERE false"
+
+
+def preview_raw_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of raw-to-enriched then enriched-to-gold on the raw layer, in memory.
+
+    Nothing is written and no table or database is created: the enriched preview is
+    handed straight to the gold step.
+    """
+    layers = replace(LayerSet.under("unused", ""), raw=raw_input_spec(folder))
+    results = run(spark, [enrich_step(layers), gold_step(layers)], dry_run=True)
+    return results[-1].batch
+
+
+PREVIEW_RAW_TO_GOLD_SQL = "SELECT name, 'male' AS gender FROM raw_people"

@@ -38,22 +38,24 @@ PROJECT_COLUMNS_SQL = "SELECT batch_id, name FROM raw_people"
 def dedupe_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per rec_id: its first delivery (earliest landed_at, then smallest batch_id).
 
-    ``min_by`` is a hash aggregate with a map-side partial step, so re-deliveries are
-    collapsed before the shuffle instead of sorting every row by key.
+    Rows that tie on both (exact copies, normally) are ordered by their remaining
+    values, so the choice is deterministic. ``min`` over a struct is a hash aggregate
+    with a map-side partial step: re-deliveries collapse before the shuffle instead of
+    every row being sorted by key.
     """
     raw = read_input(spark, folder, "raw_people")
-    cols = [c for c in raw.columns]
-    first = raw.groupBy("rec_id").agg(
-        F.min_by(F.struct(*cols), F.struct("landed_at", "batch_id")).alias("r")
-    )
-    return first.select(*[F.col(f"r.{c}").alias(c) for c in cols]).select(
-        "rec_id", "name", "age", "country_code", "batch_id", "source_file", "recorded_at", "landed_at"
+    order = ["landed_at", "batch_id", "name", "age", "country_code", "source_file", "recorded_at"]
+    first = raw.groupBy("rec_id").agg(F.min(F.struct(*order)).alias("r"))
+    return first.select(
+        "rec_id", "r.name", "r.age", "r.country_code", "r.batch_id", "r.source_file", "r.recorded_at", "r.landed_at"
     )
 
 
 DEDUPE_RAW_RECORDS_SQL = """
 SELECT rec_id, name, age, country_code, batch_id, source_file, recorded_at, landed_at
-FROM (SELECT *, row_number() OVER (PARTITION BY rec_id ORDER BY landed_at, batch_id) AS rn FROM raw_people)
+FROM (SELECT *, row_number() OVER (PARTITION BY rec_id ORDER BY landed_at, batch_id, name NULLS FIRST,
+        age NULLS FIRST, country_code NULLS FIRST, source_file NULLS FIRST, recorded_at NULLS FIRST) AS rn
+      FROM raw_people)
 WHERE rn = 1
 """
 
@@ -115,8 +117,9 @@ def approx_distinct_names_per_batch(spark: SparkSession, folder: str) -> DataFra
     )
 
 
-APPROX_DISTINCT_NAMES_PER_BATCH_SQL = """
-SELECT batch_id, count(DISTINCT name) AS approx_names FROM raw_people GROUP BY batch_id
+# Exact counts the estimates are measured against.
+EXACT_DISTINCT_NAMES_PER_BATCH_SQL = """
+SELECT batch_id, count(DISTINCT name) AS n_names FROM raw_people GROUP BY batch_id
 """
 
 

@@ -30,7 +30,6 @@ def text_format_options(fmt: str) -> dict[str, str]:
             "quote": '"',
             "escape": '"',
             "nullValue": CSV_NULL,
-            "emptyValue": '""',
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": TIMESTAMP_TEXT,

@@ -119,7 +119,7 @@ def spec_named(specs: Iterable[TableSpec], name: str) -> TableSpec:
 
 
 def table_exists(spark: SparkSession, spec: TableSpec) -> bool:
-    return spark.catalog.tableExists(spec.name, spec.database)
+    return spark.catalog.tableExists(spec.qualified_name)
 
 
 def format_is_writable(spark: SparkSession, fmt: str) -> bool:
