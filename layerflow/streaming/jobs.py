@@ -17,10 +17,12 @@ scheduled job drains a landing area; otherwise the query keeps running.
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,10 @@ from layerflow.functions.stamps import utc_text
 from layerflow.jobs.landing import folder_totals
 from layerflow.operators.landing import bad_records, good_records, parse_landing, source_of
 
+# The per-key state function runs in Python workers; ship it by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # How long after an emitted delivery of a record further deliveries count as copies.
 DEDUPE_WINDOW = "7 days"
 _DEDUPE_WINDOW_MS = 7 * 24 * 3600 * 1000
@@ -84,19 +90,22 @@ def _first_deliveries(
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["landed_at", "batch_id"], kind="stable")
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     last = state.get[0] if state.exists else None
+    if len(rows) > 1:
+        rows = rows.sort_values(["landed_at", "batch_id"], kind="stable")
+    stamps = rows["landed_at"].to_numpy(dtype="datetime64[ns]").astype("int64")
     window_ns = _DEDUPE_WINDOW_MS * 1_000_000
     keep = []
-    for i, ts in enumerate(rows["landed_at"].astype("int64")):
+    for i, ts in enumerate(stamps):
         if last is None or ts - last > window_ns:
             keep.append(i)
             last = int(ts)
-    if last is not None:
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1_000_000 + _DEDUPE_WINDOW_MS)
+    state.update((last,))
+    state.setTimeoutTimestamp(last // 1_000_000 + _DEDUPE_WINDOW_MS)
     if keep:
-        yield rows.iloc[keep][[f.name for f in DEDUPED_SCHEMA.fields]]
+        yield rows.iloc[keep] if len(keep) < len(rows) else rows
 
 
 def dedupe_stream(raw: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -106,7 +115,7 @@ def dedupe_stream(raw: DataFrame, output: str, checkpoint: str, available_now: b
     minus the window) passes it, so state stays bounded by the records seen in the
     last window.
     """
-    keyed = raw.select("rec_id", "batch_id", "landed_at", "name", "age").withWatermark("landed_at", DEDUPE_WINDOW)
+    keyed = raw.select(*DEDUPED_SCHEMA.names).withWatermark("landed_at", DEDUPE_WINDOW)
     deduped = keyed.groupBy("rec_id").applyInPandasWithState(
         _first_deliveries,
         DEDUPED_SCHEMA,
