@@ -113,7 +113,7 @@ def approx_distinct_names_per_batch(spark: SparkSession, folder: str) -> DataFra
     """Distinct written names per batch, estimated with mergeable HLL sketches."""
     raw = read_input(spark, folder, "raw_people")
     return raw.groupBy("batch_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", HLL_LG_K)).alias("approx_names")
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(F.col("name")), HLL_LG_K)).alias("approx_names")
     )
 
 
@@ -140,9 +140,19 @@ def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sketch_key(c: F.Column) -> F.Column:
+    """A string column as sketch input: the HLL sketch skips empty strings, so every
+    value gets the same one-character prefix and '' counts like any other value."""
+    return F.concat(F.lit("v"), c)
+
+
 def _sketchable(field) -> F.Column:
     c = F.col(field.name)
-    if isinstance(field.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(field.dataType, T.StringType):
+        return sketch_key(c)
+    if isinstance(field.dataType, T.BinaryType):
+        return F.concat(F.lit(b"v"), c)
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
         return c
     if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(c.cast("timestamp"))

@@ -178,12 +178,14 @@ CURRENT_PEOPLE_SCHEMA = T.StructType(
 
 
 def apply_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert each snapshot's changes, in date order, into a stored current-people table.
-
-    The first snapshot's people are all 'added'; each later snapshot replaces changed
-    and added people and deletes removed ones. Every merge rewrites the table through a
-    checked staging copy, so a failed merge keeps the previous state, and merging the
-    same snapshot again changes nothing.
+    """Merge each snapshot, in date order, into a stored current-people table.
+
+    For snapshot d: people added or changed since the previous snapshot are inserted
+    or replaced by d's representative row, removed people are deleted, and people
+    present but unchanged are refreshed to d's row (their ``updated_at`` and
+    ``snapshot_date`` move on). Every merge rewrites the table through a checked
+    staging copy, so a failed merge keeps the previous state, and merging the same
+    snapshot again changes nothing.
     """
     root, suffix = workspace(spark, "people-current")
     spec = TableSpec("people_current", CURRENT_PEOPLE_SCHEMA, "parquet", f"{root}/people_current",
@@ -191,17 +193,13 @@ def apply_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     snaps = _snaps(spark, folder)
     reps = representatives(snaps)
     cols = [f.name for f in CURRENT_PEOPLE_SCHEMA.fields]
-    changes = snapshot_changes(snaps).select(
-        "snapshot_date", "person_id", "change",
-        *[F.col(f"cur_{c}").alias(c) for c in ["name", "age", "gender", "country_code", "updated_at"]],
-    )
+    removed = snapshot_changes(snaps).where(F.col("change") == "removed").select("snapshot_date", "person_id")
     days = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     if not days:
         return spark.createDataFrame([], CURRENT_PEOPLE_SCHEMA)
-    first = _day(reps, days[0]).select(*cols)
-    overwrite(first, spec)
+    overwrite(_day(reps, days[0]).select(*cols), spec)
     for day in days[1:]:
         current = spark.table(spec.qualified_name).select(*cols)
-        delta = changes.where(F.col("snapshot_date") == F.lit(day))
-        overwrite(merge_changes(current, delta, "person_id").select(*cols), spec)
+        merged = merge_changes(current, _day(reps, day).select(*cols), _day(removed, day), "person_id")
+        overwrite(merged, spec)
     return spark.table(spec.qualified_name).select(*cols)

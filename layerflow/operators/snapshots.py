@@ -70,14 +70,11 @@ def as_of(snaps: DataFrame, day: date, key: str = "person_id") -> DataFrame:
     return representatives(snaps.where(F.col("snapshot_date") == latest), key)
 
 
-def merge_changes(current: DataFrame, changes: DataFrame, key: str = "person_id") -> DataFrame:
-    """The current table after applying one snapshot's changes.
-
-    ``changes`` holds ``key, change`` and the replacement row's columns (named as in
-    ``current``). 'added' and 'changed' insert or replace the key's row, 'removed'
-    deletes it. Applying the same changes twice gives the same table.
+def merge_changes(current: DataFrame, upserts: DataFrame, removed: DataFrame, key: str = "person_id") -> DataFrame:
+    """A keyed table after one merge: ``upserts`` insert or replace rows by key, keys in
+    ``removed`` are deleted, other rows stay. Applying the same merge twice gives the
+    same table.
     """
-    touched = changes.select(key).distinct()
+    touched = upserts.select(key).unionByName(removed.select(key)).distinct()
     kept = current.join(touched, key, "left_anti")
-    upserts = changes.where(F.col("change") != "removed").select(*current.columns)
-    return kept.unionByName(upserts)
+    return kept.unionByName(upserts.select(*current.columns))
