@@ -335,39 +335,71 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Exact profile of every raw column: rows, NULLs, distinct values, min and max as text.
 
     Numbers and times compare by value, strings by code point; timestamps print in UTC.
+    Each row is unpivoted into one ``(column, value)`` pair per column and the pairs are
+    counted with a map-side-combined hash aggregate, so the shuffle carries distinct
+    values only; the per-column statistics then run over those distinct values.
     """
     raw = read_input(spark, folder, "raw_people")
-    tz = session_tz(spark)
+    return profile_columns(raw, session_tz(spark))
 
-    def text(c, f):
-        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            return utc_text(c, tz)
-        return c.cast("string")
 
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, f in enumerate(raw.schema.fields):
+def profile_columns(df: DataFrame, tz: str) -> DataFrame:
+    """Rows, NULLs, exact distinct values, min and max (as text) of every column of ``df``."""
+    numeric = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DateType, T.TimestampType,
+               T.TimestampNTZType, T.BooleanType)
+    fields = list(df.schema.fields)
+
+    def as_long(f):
         c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"__nn{i}"),
-            F.count_distinct(c).alias(f"__d{i}"),
-            text(F.min(c), f).alias(f"__lo{i}"),
-            text(F.max(c), f).alias(f"__hi{i}"),
-        ]
-    one = raw.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (F.col("__n") - F.col(f"__nn{i}")).alias("n_null"),
-                F.col(f"__d{i}").cast("bigint").alias("n_distinct"),
-                F.col(f"__lo{i}").alias("min_value"),
-                F.col(f"__hi{i}").alias("max_value"),
-            )
-            for i, f in enumerate(raw.schema.fields)
-        ]
+        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            return F.unix_micros(c.cast("timestamp"))
+        if isinstance(f.dataType, T.DateType):
+            return F.unix_date(c).cast("bigint")
+        return c.cast("bigint")
+
+    pairs = F.array(*[
+        F.struct(
+            F.lit(i).alias("i"),
+            (as_long(f) if isinstance(f.dataType, numeric) else F.lit(None).cast("bigint")).alias("l"),
+            (F.lit(None).cast("string") if isinstance(f.dataType, numeric) else F.col(f.name).cast("string")).alias("s"),
+        )
+        for i, f in enumerate(fields)
+    ])
+    values = (
+        df.select(F.inline(pairs))
+        .groupBy("i", "l", "s")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return one.select(F.col("__n").alias("n_rows"), F.explode(rows).alias("c")).select(
-        "c.column_name", "n_rows", "c.n_null", "c.n_distinct", "c.min_value", "c.max_value"
+    present = F.col("l").isNotNull() | F.col("s").isNotNull()
+    stats = values.groupBy("i").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(~present, F.col("n")).otherwise(0)).alias("n_null"),
+        F.count(F.when(present, True)).alias("n_distinct"),
+        F.min("l").alias("lo_l"), F.max("l").alias("hi_l"),
+        F.min("s").alias("lo_s"), F.max("s").alias("hi_s"),
+    )
+
+    def text(prefix):
+        out = None
+        for i, f in enumerate(fields):
+            lv, sv = F.col(f"{prefix}_l"), F.col(f"{prefix}_s")
+            if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+                t = utc_text(F.timestamp_micros(lv), tz)
+            elif isinstance(f.dataType, T.DateType):
+                t = F.date_from_unix_date(lv.cast("int")).cast("string")
+            elif isinstance(f.dataType, T.BooleanType):
+                t = (lv == 1).cast("string")
+            elif isinstance(f.dataType, numeric):
+                t = lv.cast("string")
+            else:
+                t = sv
+            out = F.when(F.col("i") == i, t) if out is None else out.when(F.col("i") == i, t)
+        return out
+
+    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("i") + 1)
+    return stats.select(
+        names.alias("column_name"), "n_rows", "n_null", "n_distinct",
+        text("lo").alias("min_value"), text("hi").alias("max_value"),
     )
 
 

@@ -191,15 +191,27 @@ def apply_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     spec = TableSpec("people_current", CURRENT_PEOPLE_SCHEMA, "parquet", f"{root}/people_current",
                      f"gold_layer{suffix}")
     snaps = _snaps(spark, folder)
-    reps = representatives(snaps)
     cols = [f.name for f in CURRENT_PEOPLE_SCHEMA.fields]
-    removed = snapshot_changes(snaps).where(F.col("change") == "removed").select("snapshot_date", "person_id")
-    days = [r[0] for r in snaps.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    # Each snapshot's rows to upsert and keys to delete, computed once and stored by day,
+    # so every merge reads just its own day.
+    removed = snapshot_changes(snaps).where(F.col("change") == "removed").select(
+        "person_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CURRENT_PEOPLE_SCHEMA.fields[1:-1]],
+        "snapshot_date", F.lit(True).alias("removed"),
+    )
+    events = representatives(snaps).select(*cols, F.lit(False).alias("removed")).unionByName(removed)
+    staged = f"{root}/merge_inputs"
+    events.write.partitionBy("snapshot_date").parquet(staged)
+    events = spark.read.schema(events.schema).parquet(staged)
+    days = [r[0] for r in events.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     if not days:
         return spark.createDataFrame([], CURRENT_PEOPLE_SCHEMA)
-    overwrite(_day(reps, days[0]).select(*cols), spec)
+    first = _day(events, days[0])
+    overwrite(first.where(~F.col("removed")).select(*cols), spec)
     for day in days[1:]:
         current = spark.table(spec.qualified_name).select(*cols)
-        merged = merge_changes(current, _day(reps, day).select(*cols), _day(removed, day), "person_id")
+        today = _day(events, day)
+        merged = merge_changes(
+            current, today.where(~F.col("removed")).select(*cols), today.where(F.col("removed")), "person_id"
+        )
         overwrite(merged, spec)
     return spark.table(spec.qualified_name).select(*cols)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from layerflow.sources.formats import text_format_options
 from layerflow.tables import TableSpec, table_exists
 
-__all__ = ["read_path", "read_table", "read_input", "read_landing", "text_format_options"]
+__all__ = ["read_path", "read_table", "read_input", "read_landing", "spread", "text_format_options"]
 
 
 def read_path(
@@ -51,3 +51,18 @@ def read_landing(spark: SparkSession, uri: str, glob: str | None = None) -> Data
     return reader.load(uri).selectExpr(
         "path", "modificationTime AS modified_at", "length", "content"
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over all cores when its scan yields fewer partitions than cores.
+
+    A handful of large files (a landing listing in one row group, say) would otherwise
+    leave CPU-heavy parsing to one or two tasks. Inputs that already arrive in many
+    partitions, as at scale, are returned unchanged, with no shuffle added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
