@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from layerflow.functions.checks import raw_reason
 from layerflow.functions.names import norm_name
+from layerflow.operators.identity import person_clusters
 from layerflow.functions.stamps import parse_stamp_utc, stamp_is_valid, utc_text
 from layerflow.jobs import RAW_PEOPLE_SCHEMA, session_tz, workspace
 from layerflow.sinks import append
@@ -458,3 +459,9 @@ def gold_name_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GOLD_NAME_COUNTS_SQL = "SELECT name, count(*) AS n_rows FROM enriched_people GROUP BY name"
+
+
+def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve raw records into persons: written-name variants, near matches and
+    re-delivered records joined transitively (see :mod:`layerflow.operators.identity`)."""
+    return person_clusters(read_input(spark, folder, "raw_people"))
