@@ -12,8 +12,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from layerflow.contracts import ContractViolation
 from layerflow.jobs import ENRICHED_PEOPLE_SCHEMA, RAW_PEOPLE_SCHEMA, workspace
 from layerflow.operators.diff import align
 from layerflow.operators.transforms import stamp
@@ -126,10 +126,8 @@ WHERE name IS NOT NULL AND age IS NOT NULL
 
 def _round_trip(spark: SparkSession, df: DataFrame, fmt: str, label: str) -> DataFrame:
     root, suffix = workspace(spark, label)
-    fields = [f for f in df.schema.fields]
-    from pyspark.sql import types as T
-
-    spec = TableSpec(f"people_{fmt}", T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]),
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
+    spec = TableSpec(f"people_{fmt}", schema,
                      fmt, f"{root}/people_{fmt}", f"layer{suffix}")
     append(df, spec)
     return spark.table(spec.qualified_name).select(*df.columns)

@@ -16,19 +16,12 @@ _LEFT = "__left_present"
 _RIGHT = "__right_present"
 
 
-def _key_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def align(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join by key keeping both sides' columns, prefixed ``l.``/``r.`` by alias.
+    """Full outer join by key keeping both sides' columns.
 
     Returns columns ``left_<c>`` and ``right_<c>`` for every column of each side plus
-    two presence flags. A key repeated on one side gives one row per combination.
+    two presence flags. Keys match NULL-safely. A key repeated on a side gives one row
+    per combination.
     """
     lhs = left.select(*[F.col(c).alias(f"left_{c}") for c in left.columns]).withColumn(_LEFT, F.lit(True))
     rhs = right.select(*[F.col(c).alias(f"right_{c}") for c in right.columns]).withColumn(_RIGHT, F.lit(True))
