@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.jobs import ENRICHED_PEOPLE_SCHEMA, RAW_PEOPLE_SCHEMA, workspace
-from layerflow.operators.diff import align
 from layerflow.operators.transforms import stamp
 from layerflow.plans.layers import DEFAULT_GENDER, DEFAULT_RUN_TIME, LayerSet, enrich_step, gold_step
 from layerflow.plans.pipeline import run
@@ -163,24 +162,24 @@ def partition_layout(spark: SparkSession, folder: str) -> DataFrame:
 PARTITION_LAYOUT_SQL = "SELECT country_code, count(*) AS n_rows FROM raw_people GROUP BY country_code"
 
 
-def multiset_diff(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def multiset_diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows whose copy counts differ between two tables, matched on every column.
 
-    Each side is first reduced to ``(row, copies)``; the sides are then paired on the
-    key columns and compared on the rest, NULL equal to NULL. Output: the row, ``side``
-    ('left' or 'right', where the surplus copies are) and ``copies`` (the surplus).
+    Both sides are tagged (+1 left, -1 right), unioned and counted in one
+    aggregation over all columns; grouping treats NULL as equal to NULL. Output: the
+    row, ``side`` ('left' or 'right', where the surplus copies are) and ``copies``
+    (the surplus).
     """
     cols = left.columns
-    lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    rc = right.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    aligned = align(lc, rc, list(cols))
-    diff = F.coalesce(F.col("left_copies"), F.lit(0)) - F.coalesce(F.col("right_copies"), F.lit(0))
-    out = aligned.where(diff != 0).select(
-        *[F.coalesce(F.col(f"left_{c}"), F.col(f"right_{c}")).alias(c) for c in cols],
-        F.when(diff > 0, "left").otherwise("right").alias("side"),
-        F.abs(diff).alias("copies"),
+    tagged = left.select(*cols, F.lit(1).alias("__side")).unionByName(
+        right.select(*cols, F.lit(-1).alias("__side"))
+    )
+    diff = tagged.groupBy(*cols).agg(F.sum("__side").alias("__diff")).where(F.col("__diff") != 0)
+    return diff.select(
+        *cols,
+        F.when(F.col("__diff") > 0, "left").otherwise("right").alias("side"),
+        F.abs(F.col("__diff")).cast("bigint").alias("copies"),
     )
-    return out
 
 
 def table_self_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +189,7 @@ def table_self_diff(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{root}/raw_people"
     write_path(raw, path)
     back = read_path(spark, path, raw.schema)
-    return multiset_diff(raw, back, ["rec_id", "batch_id", "landed_at"]).select("rec_id", "side")
+    return multiset_diff(raw, back).select("rec_id", "side")
 
 
 TABLE_SELF_DIFF_SQL = "SELECT rec_id, 'left' AS side FROM raw_people WHERE false"

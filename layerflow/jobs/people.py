@@ -19,6 +19,7 @@ from layerflow.functions.stamps import parse_stamp_utc, stamp_is_valid, utc_text
 from layerflow.jobs import RAW_PEOPLE_SCHEMA, session_tz, workspace
 from layerflow.sinks import append
 from layerflow.sources import read_input
+from layerflow.storage import cut_lineage
 from layerflow.tables import TableSpec, specs_from_listing, spec_named
 
 # Register size of the HLL sketches: 2^12 registers, about 1.6% standard error; counts
@@ -84,7 +85,7 @@ def top_names(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """
     raw = read_input(spark, folder, "raw_people")
     total = raw.select(F.count(F.lit(1))).scalar()
-    norms = name_counts(raw).groupBy("norm_name").agg(F.sum("n_rows").alias("n_rows"))
+    norms = cut_lineage(name_counts(raw).groupBy("norm_name").agg(F.sum("n_rows").alias("n_rows")))
     threshold = norms.orderBy(F.col("n_rows").desc()).limit(k).select(F.min("n_rows")).scalar()
     kept = norms.where(F.col("n_rows") >= threshold)
     w = Window.orderBy(F.col("n_rows").desc())
@@ -405,21 +406,21 @@ def profile_columns(df: DataFrame, tz: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """(name, age) pairs whose copy counts differ between raw and enriched."""
-    raw = read_input(spark, folder, "raw_people").groupBy("name", "age").agg(F.count(F.lit(1)).alias("raw_rows"))
-    enr = (
-        read_input(spark, folder, "enriched_people")
-        .groupBy("name", "age").agg(F.count(F.lit(1)).alias("enriched_rows"))
+    """(name, age) pairs whose copy counts differ between raw and enriched.
+
+    Both layers are tagged and unioned, then counted in one aggregation: grouping
+    treats NULL as equal to NULL, so no NULL-safe join (and its extra shuffles) is
+    needed, and partial counts are combined before the single shuffle.
+    """
+    raw = read_input(spark, folder, "raw_people").select("name", "age", F.lit(1).alias("in_raw"))
+    enr = read_input(spark, folder, "enriched_people").select("name", "age", F.lit(0).alias("in_raw"))
+    counts = raw.unionByName(enr).groupBy("name", "age").agg(
+        F.sum("in_raw").alias("raw_rows"),
+        F.sum(1 - F.col("in_raw")).alias("enriched_rows"),
     )
-    cond = raw["name"].eqNullSafe(enr["name"]) & raw["age"].eqNullSafe(enr["age"])
-    joined = raw.join(enr, cond, "full")
-    out = joined.select(
-        F.coalesce(raw["name"], enr["name"]).alias("name"),
-        F.coalesce(raw["age"], enr["age"]).alias("age"),
-        F.coalesce(F.col("raw_rows"), F.lit(0)).alias("raw_rows"),
-        F.coalesce(F.col("enriched_rows"), F.lit(0)).alias("enriched_rows"),
+    return counts.where(F.col("raw_rows") != F.col("enriched_rows")).select(
+        "name", "age", F.col("raw_rows").cast("bigint"), F.col("enriched_rows").cast("bigint")
     )
-    return out.where(F.col("raw_rows") != F.col("enriched_rows"))
 
 
 LAYER_RECONCILIATION_SQL = """

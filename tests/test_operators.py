@@ -353,3 +353,13 @@ def test_resolve_job_refuses_unknown_names():
     for bad in (None, " enrich_raw_job", "ENRICH_RAW_JOB", "make-gold-job", "other"):
         with pytest.raises(runs.UnknownJob):
             runs.resolve_job(bad)
+
+
+def test_multiset_diff_counts_copies(spark):
+    from layerflow.jobs.layers import multiset_diff
+
+    left = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([(1, None), (2, "b"), (3, "x")], "k int, v string")
+    got = {tuple(r) for r in multiset_diff(left, right).collect()}
+    assert got == {(1, None, "left", 1), (3, "c", "left", 1), (3, "x", "right", 1)}
+    assert multiset_diff(left, left).count() == 0
