@@ -210,17 +210,21 @@ def table_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
 def provision(spark: SparkSession, specs: Iterable[TableSpec]) -> list[tuple[TableSpec, str]]:
     """Create every declared database and table once.
 
-    Returns ``(spec, status)`` with status ``created``, ``exists`` or ``refused``
-    (no writer for the declared format in this session). Running it again is a no-op.
+    Returns ``(spec, status)`` in the given order, with status ``created``, ``exists``
+    or ``refused`` (no writer for the declared format in this session). Running it
+    again is a no-op. Table names are case-insensitive in the catalog, so specs that
+    differ only in case name one table; the spec whose name is already in the
+    catalog's lower-case form defines it, whatever the listing order.
     """
-    out = []
-    for spec in specs:
+    specs = list(specs)
+    order = sorted(range(len(specs)), key=lambda i: specs[i].name != specs[i].name.lower())
+    status: dict[int, str] = {}
+    for i in order:
         try:
-            created = ensure_table(spark, spec)
-            out.append((spec, "created" if created else "exists"))
+            status[i] = "created" if ensure_table(spark, specs[i]) else "exists"
         except FormatNotWritable:
-            out.append((spec, "refused"))
-    return out
+            status[i] = "refused"
+    return [(spec, status[i]) for i, spec in enumerate(specs)]
 
 
 def forget(spark: SparkSession, spec: TableSpec) -> None:
