@@ -80,19 +80,27 @@ def refuse_incompatible(check: SchemaCheck) -> None:
         raise ContractViolation("retyped", check.retyped)
 
 
-def guard_not_null(col: Column, name: str) -> Column:
-    """The column, or a task error if a value is NULL; the write then commits nothing."""
+def guard_not_null(col: Column, name: str, empty_is_null: bool = False) -> Column:
+    """The column, or a task error if a value is NULL; the write then commits nothing.
+
+    With ``empty_is_null`` an empty string is refused too: a partition value '' is
+    stored as the NULL partition, so in a required partition column it would become
+    NULL on disk.
+    """
     message = f"{NULL_GUARD_MARKER}: NULL in required column {name}"
-    return F.when(col.isNull(), F.raise_error(F.lit(message))).otherwise(col).alias(name)
+    bad = (col.isNull() | (col == "")) if empty_is_null else col.isNull()
+    return F.when(bad, F.raise_error(F.lit(message))).otherwise(col).alias(name)
 
 
-def has_null(df: DataFrame, columns: list[str]) -> bool:
-    """Whether any of ``columns`` holds a NULL; stops at the first one found."""
+def has_null(df: DataFrame, columns: list[str], empty_too: list[str] | tuple[str, ...] = ()) -> bool:
+    """Whether any of ``columns`` holds a NULL (or '' for those in ``empty_too``); stops
+    at the first one found."""
     if not columns:
         return False
     cond = None
     for c in columns:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+        bad = F.col(c).isNull() | (F.col(c) == "") if c in empty_too else F.col(c).isNull()
+        cond = bad if cond is None else cond | bad
     return not df.where(cond).isEmpty()
 
 

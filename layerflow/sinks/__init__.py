@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layerflow.contracts import (
     ContractViolation,
@@ -41,18 +42,25 @@ def _prepare(df: DataFrame, spec: TableSpec, *, evolve: bool) -> DataFrame:
     check = check_schema(current, df.schema)
     refuse_incompatible(check)
     required = [c for c in spec.required_columns if c in df.columns]
+    text_partitions = [
+        f.name for f in current.fields if f.name in spec.partition_by and isinstance(f.dataType, T.StringType)
+    ]
     if check.added:
         if not evolve:
             raise ContractViolation("new_columns", [f.name for f in check.added])
         # Widening is a separate catalog change, so refuse a bad batch before making it.
-        if has_null(df, required):
+        if has_null(df, required, text_partitions):
             raise ContractViolation("null_in_required", required)
         cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in check.added)
         spark.sql(f"ALTER TABLE {spec.qualified_name} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
         current = table_schema(spark, spec)
     ordered = [
-        guard_not_null(F.col(quote_ident(f.name)), f.name) if f.name in required else F.col(quote_ident(f.name))
+        guard_not_null(
+            F.col(quote_ident(f.name)), f.name,
+            empty_is_null=f.name in text_partitions,
+        )
+        if f.name in required else F.col(quote_ident(f.name))
         for f in current.fields
     ]
     out = df.select(*ordered)

@@ -179,3 +179,13 @@ def test_read_table_falls_back_to_path(spark):
     spec = _spec(spark)
     write_path(spark.createDataFrame([("a", 1)], "name string, age int"), spec.location)
     assert _rows(read_table(spark, spec)) == [("a", 1)]
+
+
+def test_empty_string_in_required_partition_is_refused(spark):
+    schema = T.StructType([T.StructField("code", T.StringType(), False), T.StructField("n", T.IntegerType())])
+    spec = _spec(spark, schema, partition_by=("code",))
+    with pytest.raises(ContractViolation):
+        append(spark.createDataFrame([("a", 1), ("", 2)], "code string, n int"), spec)
+    assert spark.table(spec.qualified_name).count() == 0
+    append(spark.createDataFrame([("a", 1)], "code string, n int"), spec)
+    assert spark.table(spec.qualified_name).count() == 1
