@@ -10,10 +10,10 @@ become equal after deleting at most one character from each meet at a shared key
 The graph is bipartite (names on one side, keys and records on the other) and holds
 one edge per (name, key) and per (name, record), never one per pair of names, so a
 key or a record shared by very many names costs edges, not pairs. Components come
-from min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours (map-side-combined ``min``), then the
-label that label carries, until no label changes. Each round's labels are checkpointed
-to cut the plan's lineage.
+from alternating large-star and small-star rounds, which rewire each component into a
+star around its smallest node using only map-side-combined ``min`` aggregates and
+joins (never a node's neighbour list in one place). Each round's edges are
+checkpointed to cut the plan's lineage.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from layerflow.functions.names import norm_name
 from layerflow.storage import cut_lineage
 
-# Give up after this many rounds; components are labelled once labels stop changing,
-# which takes about as many rounds as the longest chain of linked names.
+# Upper bound on star rounds; components are found in O(log^2 n) rounds.
 MAX_ROUNDS = 64
 
 
@@ -53,36 +52,58 @@ def match_keys(base: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.xxhash64(base)), deletions))
 
 
-def _propagate(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    both = _both_ways(edges)
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where(F.col("b") > F.col("a")).join(smallest, "a").select(
+        F.col("b").alias("a"), F.col("m").alias("b")
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lower = _both_ways(edges).where(F.col("b") < F.col("a"))
+    smallest = lower.groupBy("a").agg(F.min("b").alias("m"))
+    linked = lower.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    centre = smallest.select("a", F.col("m").alias("b"))
+    return linked.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node: no node has a
+    smaller neighbour and also another neighbour."""
+    per_node = _both_ways(edges).groupBy("a").agg(
+        F.count(F.when(F.col("b") < F.col("a"), True)).alias("lower"),
+        F.count(F.lit(1)).alias("degree"),
+    )
+    return per_node.where((F.col("lower") > 0) & (F.col("degree") > 1)).isEmpty()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node id of each node's connected component.
 
-    ``edges`` holds undirected edges ``(a, b)`` between string node ids.
+    ``edges`` holds undirected edges ``(a, b)`` between string node ids. Large-star
+    and small-star steps alternate until every component is a star around its
+    smallest node (Kiveris et al., 2014: O(log^2 n) rounds); each round's edges are
+    checkpointed.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(
-        both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("m", "a").alias("label"))
-    )
+    current = cut_lineage(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    nodes = _both_ways(edges).select(F.col("a").alias("node")).distinct()
     for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("offer")
-        )
-        stepped = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", "label", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("next")
-        )
-        # Pointer jumping: a node also takes the label its new label carries, which
-        # shortens long chains exponentially instead of one link per round.
-        jumped = stepped.join(
-            labels.select(F.col("node").alias("next"), F.col("label").alias("far")), "next", "left"
-        ).select(
-            "node", F.least(F.col("next"), F.coalesce(F.col("far"), F.col("next"))).alias("label"),
-            (F.least(F.col("next"), F.coalesce(F.col("far"), F.col("next"))) < F.col("label")).alias("changed"),
-        )
-        updated = cut_lineage(jumped)
-        labels = updated.select("node", "label")
-        if updated.where(F.col("changed")).isEmpty():
+        current = cut_lineage(_small_star(_large_star(current)))
+        if _is_forest_of_stars(current):
             break
-    return labels
+    centre = _both_ways(current).groupBy("a").agg(F.min("b").alias("m")).select(
+        F.col("a").alias("node"), F.least("a", "m").alias("label")
+    )
+    return nodes.join(centre, "node", "left").select(
+        "node", F.coalesce(F.col("label"), F.col("node")).alias("label")
+    )
 
 
 def person_clusters(raw: DataFrame) -> DataFrame:
@@ -117,7 +138,7 @@ def person_clusters(raw: DataFrame) -> DataFrame:
     shared = links.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("b")
     linked = links.join(shared, "b", "left_semi")
     names = per_name.select(F.concat(F.lit("n:"), "norm").alias("a"), F.concat(F.lit("n:"), "norm").alias("b"))
-    labels = _propagate(linked.unionByName(names))
+    labels = connected_components(linked.unionByName(names))
     name_labels = labels.where(F.col("node").startswith("n:")).select(
         F.substring("node", 3, 1 << 30).alias("norm"), "label"
     )

@@ -57,3 +57,29 @@ def test_clusters_match_union_find(spark, scale):
     for r in people.person_identity_clusters(spark, folder).select("rec_id", "person_id").collect():
         got[r["person_id"]].add(r["rec_id"])
     assert {frozenset(v) for v in got.values()} == want_partition
+
+
+def test_components_on_synthetic_graphs(spark):
+    import random
+
+    from layerflow.operators.identity import connected_components
+
+    rng = random.Random(3)
+    chain = [(f"c{i:04d}", f"c{i + 1:04d}") for i in range(200)]
+    rng.shuffle(chain)
+    star = [("s000", f"s{i:03d}") for i in range(1, 50)]
+    loose = [(f"r{rng.randrange(300):03d}", f"r{rng.randrange(300):03d}") for _ in range(250)]
+    lonely = [("z1", "z1")]
+    edges = chain + star + loose + lonely
+    sets = _Sets()
+    for a, b in edges:
+        sets.union(a, b)
+    want = defaultdict(set)
+    for node in {x for e in edges for x in e}:
+        want[sets.find(node)].add(node)
+    got = defaultdict(set)
+    df = spark.createDataFrame(edges, "a string, b string")
+    for r in connected_components(df).collect():
+        got[r["label"]].add(r["node"])
+    assert {frozenset(v) for v in got.values()} == {frozenset(v) for v in want.values()}
+    assert all(label == min(members) for label, members in got.items())
