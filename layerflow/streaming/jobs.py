@@ -76,7 +76,17 @@ DEDUPED_SCHEMA = T.StructType(
         T.StructField("age", T.IntegerType()),
     ]
 )
-_DEDUPE_STATE = T.StructType([T.StructField("last_emitted_ns", T.LongType())])
+# State of one hash bucket of record ids: the live records, the landing time (ns) of
+# each one's last emitted delivery, and the newest landing time the bucket has seen.
+_DEDUPE_STATE = T.StructType(
+    [
+        T.StructField("rec_ids", T.ArrayType(T.LongType())),
+        T.StructField("last_emitted_ns", T.ArrayType(T.LongType())),
+        T.StructField("newest_ns", T.LongType()),
+    ]
+)
+# Record ids are spread over this many state buckets.
+DEDUPE_BUCKETS = 256
 
 
 def _first_deliveries(
@@ -84,44 +94,58 @@ def _first_deliveries(
 ) -> Iterator[pd.DataFrame]:
     """Emit a delivery unless one of the same record was emitted at most the window before it.
 
-    Times are compared as the session's wall-clock nanoseconds, so the session time
+    Called once per bucket of record ids per micro-batch with all of the bucket's new
+    rows. A record is forgotten once the bucket's newest landing time is two windows
+    past its last emitted delivery: any later row lands at most one window before
+    the watermark, so it is more than a window after that delivery and is emitted
+    either way. Times are the session's wall-clock nanoseconds, so the session time
     zone should be UTC.
     """
-    if state.hasTimedOut:
-        state.remove()
+    window_ns = _DEDUPE_WINDOW_MS * 1_000_000
+    frames = [f for f in batches if len(f)]
+    if state.exists:
+        ids, lasts, newest = state.get
+        last = dict(zip(ids, lasts))
+    else:
+        last, newest = {}, None
+    if not frames:
         return
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    last = state.get[0] if state.exists else None
-    if len(rows) > 1:
-        rows = rows.sort_values(["landed_at", "batch_id"], kind="stable")
+    rows = pd.concat(frames, ignore_index=True).sort_values(["rec_id", "landed_at", "batch_id"], kind="stable")
     stamps = rows["landed_at"].to_numpy(dtype="datetime64[ns]").astype("int64")
-    window_ns = _DEDUPE_WINDOW_MS * 1_000_000
     keep = []
-    for i, ts in enumerate(stamps):
-        if last is None or ts - last > window_ns:
+    for i, (rec, ts) in enumerate(zip(rows["rec_id"].to_numpy(), stamps)):
+        seen = last.get(rec)
+        if seen is None or ts - seen > window_ns:
             keep.append(i)
-            last = int(ts)
-    state.update((last,))
-    state.setTimeoutTimestamp(last // 1_000_000 + _DEDUPE_WINDOW_MS)
+            last[rec] = int(ts)
+    newest = int(stamps.max()) if newest is None else max(newest, int(stamps.max()))
+    live = {k: v for k, v in last.items() if v >= newest - 2 * window_ns}
+    state.update((list(map(int, live)), list(live.values()), newest))
     if keep:
-        yield rows.iloc[keep] if len(keep) < len(rows) else rows
+        yield rows.iloc[keep][DEDUPED_SCHEMA.names]
 
 
 def dedupe_stream(raw: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Drop re-deliveries of a record within the window after its last emitted delivery.
 
-    State per rec_id is one timestamp and expires once the watermark (landing time
-    minus the window) passes it, so state stays bounded by the records seen in the
-    last window.
+    Rows are grouped by a hash bucket of rec_id, so the Python state function runs once
+    per bucket and micro-batch rather than once per record; each bucket's state holds
+    only records whose last emitted delivery is recent enough to matter (at most two
+    windows behind the bucket's newest row), so it stays bounded. Rows behind the
+    watermark (landing time minus the window) are dropped by Spark before the state
+    function sees them.
     """
-    keyed = raw.select(*DEDUPED_SCHEMA.names).withWatermark("landed_at", DEDUPE_WINDOW)
-    deduped = keyed.groupBy("rec_id").applyInPandasWithState(
+    keyed = (
+        raw.select(*DEDUPED_SCHEMA.names)
+        .withWatermark("landed_at", DEDUPE_WINDOW)
+        .withColumn("bucket", F.pmod(F.xxhash64("rec_id"), F.lit(DEDUPE_BUCKETS)))
+    )
+    deduped = keyed.groupBy("bucket").applyInPandasWithState(
         _first_deliveries,
         DEDUPED_SCHEMA,
         _DEDUPE_STATE,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
     writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
     return _start(writer.outputMode("append"), available_now)
