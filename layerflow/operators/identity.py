@@ -115,26 +115,31 @@ def person_clusters(raw: DataFrame) -> DataFrame:
     are resolved through their record id alone.
     """
     rows = raw.select("rec_id", "batch_id", "name")
-    # Normal forms are computed once per distinct written name.
-    written = (
+    # Normal forms are computed once per distinct written name; the small tables used
+    # more than once are checkpointed so they are computed once.
+    written = cut_lineage(
         rows.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"))
         .withColumn("norm", norm_name(F.col("name")))
         .where(F.col("norm") != "")
     )
-    per_name = written.groupBy("norm").agg(F.sum("n_rows").alias("n_rows"))
+    per_name = cut_lineage(written.groupBy("norm").agg(F.sum("n_rows").alias("n_rows")))
+    # Key generation costs O(length^2) per name; spread the distinct names over all
+    # cores first (after an aggregation they may sit in very few partitions).
+    cores = raw.sparkSession.sparkContext.defaultParallelism
     name_key = (
-        per_name.select("norm", strip_marks(F.col("norm")).alias("base"))
+        per_name.repartition(cores, "norm")
+        .select("norm", strip_marks(F.col("norm")).alias("base"))
         .select(F.concat(F.lit("n:"), "norm").alias("a"), F.explode(match_keys(F.col("base"))).alias("key"))
         .select("a", F.concat(F.lit("k:"), F.col("key").cast("string")).alias("b"))
     )
-    record_names = (
+    record_names = cut_lineage(
         rows.join(written.select("name", "norm"), "name").select("rec_id", "norm").distinct()
     )
     name_record = record_names.select(
         F.concat(F.lit("n:"), "norm").alias("a"), F.concat(F.lit("r:"), F.col("rec_id").cast("string")).alias("b")
     )
     # A key or record reached from a single name links nothing; leave such nodes out.
-    links = name_key.unionByName(name_record)
+    links = cut_lineage(name_key.unionByName(name_record))
     shared = links.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("b")
     linked = links.join(shared, "b", "left_semi")
     names = per_name.select(F.concat(F.lit("n:"), "norm").alias("a"), F.concat(F.lit("n:"), "norm").alias("b"))
