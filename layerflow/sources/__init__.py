@@ -43,7 +43,9 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_landing(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:
     """The landing area as rows ``path, modified_at, length, content``, one per file.
 
-    Files are found recursively; ``glob`` narrows them by file name.
+    Files are found recursively; ``glob`` narrows them by file name. Spark's
+    binary-file source skips empty files: they hold no records, so loads are the
+    same, but an inventory of a live folder does not count them.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:

@@ -46,9 +46,23 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+# Columns of Spark's binary-file source.
+_BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
+
 def landing_stream(spark: SparkSession, uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of an ingress folder as they land, as file rows."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    """New files of an ingress folder as they land, as file rows (empty files carry no
+    records and are skipped by the file source)."""
+    reader = (
+        spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(uri).selectExpr("path", "modificationTime AS modified_at", "length", "content")

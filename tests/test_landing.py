@@ -226,3 +226,49 @@ def test_resume_load_is_restartable(spark, sf0001, tmp_path):
     assert resume_load(spark, files, ledger, raw, quarantine, load_id=3).count() == 0
     assert finished_rows(spark, raw, ledger).count() == expected
     assert pending > 0
+
+
+def _ingress(tmp_path):
+    # Made-up landing files for the test, laid out as ingress/people/<source>/<day>/<file>.
+    files = {
+        "people/crm/2026-01-05/a.csv": "name,age,country_code,recorded_at\r\nAnn,7,DE,2026-01-05T10:00:00Z\r\nBo,x,SE,\r\n",
+        "people/web/2026-01-06/b.json": '{"name": "Cy", "age": 30}\n{"name": "Di"\n',
+        "people/web/2026-01-06/c.txt": "Ed\t40\n\t\t\n",
+        "people/web/2026-01-07/empty.csv": "",
+    }
+    for rel, text in files.items():
+        path = tmp_path / "ingress" / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode("utf-8"))
+    return str(tmp_path / "ingress"), files
+
+
+def test_read_landing_from_a_folder(spark, tmp_path):
+    from layerflow.sources import read_landing
+
+    root, files = _ingress(tmp_path)
+    listing = read_landing(spark, root)
+    rows = {r["path"].split("/ingress/")[1]: r for r in listing.collect()}
+    assert set(rows) == {k for k, v in files.items() if v}
+    assert all(rows[k]["length"] == len(files[k].encode()) for k in rows)
+    parsed = parse_landing(listing)
+    good = sorted((r["name"], r["age"]) for r in good_records(parsed).collect())
+    assert good == [("Ann", 7), ("Cy", 30), ("Ed", 40)]
+    reasons = sorted(r["reason"] for r in bad_records(parsed).collect())
+    assert reasons == ["bad_age", "bad_json", "field_count"]
+
+
+def test_landing_stream_loads_new_files_once(spark, tmp_path):
+    from layerflow.streaming.jobs import landing_stream, landing_to_raw_stream
+
+    root, _ = _ingress(tmp_path)
+    out = tmp_path / "out"
+    for _ in range(2):
+        queries = landing_to_raw_stream(
+            landing_stream(spark, root), str(out / "raw"), str(out / "bad"), str(out / "checkpoint")
+        )
+        for q in queries:
+            q.awaitTermination()
+    raw = spark.read.parquet(str(out / "raw"))
+    assert sorted((r["name"], r["age"]) for r in raw.collect()) == [("Ann", 7), ("Cy", 30), ("Ed", 40)]
+    assert spark.read.parquet(str(out / "bad")).count() == 3
