@@ -160,7 +160,8 @@ def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bo
         raise FormatNotWritable(f"no writer for format {spec.format!r} of table {spec.name}")
     if spec.location is None:
         raise ValueError(f"table {spec.name} has no location")
-    ensure_database(spark, spec.database)
+    # A layer's database lives beside its tables: the folder holding the first one.
+    ensure_database(spark, spec.database, spec.location.rstrip("/").rsplit("/", 1)[0])
     if table_exists(spark, spec):
         return False
     schema = spec.schema
