@@ -16,7 +16,7 @@ from layerflow.operators.transforms import stamp
 from layerflow.plans.layers import DEFAULT_RUN_TIME
 from layerflow.sinks import overwrite
 from layerflow.sources import read_input
-from layerflow.tables import TableSpec
+from layerflow.tables import spec_named, specs_from_listing
 
 # The two snapshots compared by the diff jobs.
 LEFT_DAY = date(2026, 3, 30)
@@ -178,7 +178,9 @@ CURRENT_PEOPLE_SCHEMA = T.StructType(
 
 
 def apply_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each snapshot, in date order, into a stored current-people table.
+    """Merge each snapshot, in date order, into the current-people table declared in the
+    specs (created at its declared location, partitioned as declared; ``updated_at`` is
+    added by the first merge).
 
     For snapshot d: people added or changed since the previous snapshot are inserted
     or replaced by d's representative row, removed people are deleted, and people
@@ -188,8 +190,8 @@ def apply_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     snapshot again changes nothing.
     """
     root, suffix = workspace(spark, "people-current")
-    spec = TableSpec("people_current", CURRENT_PEOPLE_SCHEMA, "parquet", f"{root}/people_current",
-                     f"gold_layer{suffix}")
+    specs = specs_from_listing(read_input(spark, folder, "table_specs"))
+    spec = spec_named(specs, "people_current").rebased(root, suffix)
     snaps = _snaps(spark, folder)
     cols = [f.name for f in CURRENT_PEOPLE_SCHEMA.fields]
     # Each snapshot's rows to upsert and keys to delete, computed once and stored by day,
