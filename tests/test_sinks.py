@@ -189,3 +189,29 @@ def test_empty_string_in_required_partition_is_refused(spark):
     assert spark.table(spec.qualified_name).count() == 0
     append(spark.createDataFrame([("a", 1)], "code string, n int"), spec)
     assert spark.table(spec.qualified_name).count() == 1
+
+
+def test_partition_value_with_slash_and_added_column(spark):
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("n", T.IntegerType())])
+    spec = _spec(spark, schema, partition_by=("code",))
+    append(spark.createDataFrame([("a/b", 1), ("007", 2)], "code string, n int"), spec)
+    append(spark.createDataFrame([("a/b", 3, "x")], "code string, n int, extra string"), spec)
+    got = {tuple(r) for r in spark.table(spec.qualified_name).select("code", "n", "extra").collect()}
+    assert got == {("a/b", 1, None), ("007", 2, None), ("a/b", 3, "x")}
+    assert spark.table(spec.qualified_name).columns[-1] == "code"
+
+
+def test_stamp_and_constants_edge_cases(spark):
+    from datetime import timezone
+
+    from layerflow.operators.transforms import add_constants, stamp
+
+    empty = spark.createDataFrame([], "name string, age int")
+    assert stamp(empty, datetime(2026, 1, 1)).count() == 0
+    dated = spark.createDataFrame([("a", 1, "old")], "name string, age int, date string")
+    row = stamp(dated, datetime(2026, 1, 1, 12, 0, 0, tzinfo=timezone.utc)).first()
+    assert row["date"] == "2026-01-01 12:00:00.000000" and len(row) == 3
+    same = spark.createDataFrame([("a", 1)] * 100, "name string, age int")
+    out = add_constants(stamp(same, datetime(2026, 1, 1)), {"gender": "male", "revision": 1})
+    assert out.count() == 100 and out.distinct().count() == 1
+    assert dict(out.dtypes)["revision"] == "int"
