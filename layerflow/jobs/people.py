@@ -8,6 +8,9 @@ no more than any other.
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +18,8 @@ from pyspark.sql import types as T
 from layerflow.functions.checks import raw_reason
 from layerflow.functions.names import norm_name
 from layerflow.operators.identity import person_clusters
+from layerflow.operators.transforms import stamp
+from layerflow.plans.layers import DEFAULT_RUN_TIME, LayerSet
 from layerflow.functions.stamps import parse_stamp_utc, stamp_is_valid, utc_text
 from layerflow.jobs import RAW_PEOPLE_SCHEMA, session_tz, workspace
 from layerflow.sinks import append
@@ -302,23 +307,36 @@ def classify_raw(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", raw_reason(F.col("name"), F.col("age"), F.col("country_code")))
 
 
-def quarantine_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_split(raw: DataFrame, enriched: TableSpec, quarantine: TableSpec,
+                     run_time: datetime = DEFAULT_RUN_TIME) -> None:
+    """Stamp the valid raw rows into ``enriched`` and store the others, with their
+    reason, in ``quarantine``; the rows are classified once and kept for both writes."""
+    classified = classify_raw(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append(stamp(classified.where(F.col("reason").isNull()).drop("reason"), run_time, "date"), enriched)
+        append(classified.where(F.col("reason").isNotNull()), quarantine)
+    finally:
+        classified.unpersist()
+
+
+def quarantine_table(root: str, suffix: str, raw_schema: T.StructType = RAW_PEOPLE_SCHEMA) -> TableSpec:
+    """The quarantine table of raw rows: the raw columns plus ``reason``, partitioned by it."""
+    schema = T.StructType(raw_schema.fields + [T.StructField("reason", T.StringType(), False)])
+    return TableSpec("raw_people_quarantine", schema, "parquet", f"{root}/raw/raw_people_quarantine",
+                     f"raw_layer{suffix}", partition_by=("reason",))
+
+
+def quarantine_raw_rows(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Split the raw layer into valid rows and quarantined rows with their reason.
 
-    Valid rows and quarantined rows are stored in two tables; the returned listing
-    names every raw row with its reason (NULL for valid).
+    Valid rows go on to the enriched layer, stamped like the raw-to-enriched step; the
+    others are stored in a quarantine table partitioned by reason. Returns every raw
+    row's ``rec_id, batch_id, landed_at`` with its reason (NULL for valid).
     """
     root, suffix = workspace(spark, "quarantine")
-    classified = classify_raw(read_input(spark, folder, "raw_people"))
-    valid_spec = TableSpec("raw_people_valid", RAW_PEOPLE_SCHEMA, "parquet", f"{root}/valid", f"raw_layer{suffix}")
-    quarantine_schema = T.StructType(RAW_PEOPLE_SCHEMA.fields + [T.StructField("reason", T.StringType(), False)])
-    quarantine_spec = TableSpec(
-        "raw_people_quarantine", quarantine_schema, "parquet", f"{root}/quarantine", f"raw_layer{suffix}",
-        partition_by=("reason",),
-    )
-    append(classified.where(F.col("reason").isNull()).drop("reason"), valid_spec)
-    append(classified.where(F.col("reason").isNotNull()), quarantine_spec)
-    return classified.select("rec_id", "batch_id", "landed_at", "reason")
+    raw = read_input(spark, folder, "raw_people")
+    quarantine_split(raw, LayerSet.under(root, suffix).enriched, quarantine_table(root, suffix), run_time)
+    return classify_raw(raw).select("rec_id", "batch_id", "landed_at", "reason")
 
 
 QUARANTINE_RAW_ROWS_SQL = """

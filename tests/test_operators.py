@@ -363,3 +363,21 @@ def test_multiset_diff_counts_copies(spark):
     got = {tuple(r) for r in multiset_diff(left, right).collect()}
     assert got == {(1, None, "left", 1), (3, "c", "left", 1), (3, "x", "right", 1)}
     assert multiset_diff(left, left).count() == 0
+
+
+def test_quarantine_split_sends_valid_rows_downstream(spark, sf001):
+    import uuid
+
+    from layerflow.jobs.people import classify_raw, quarantine_split, quarantine_table
+    from layerflow.storage import scratch_dir
+
+    root, suffix = scratch_dir(spark, "test-quarantine"), f"_{uuid.uuid4().hex[:8]}"
+    layers = LayerSet.under(root, suffix)
+    raw = read_input(spark, sf001, "raw_people")
+    quarantine_split(raw, layers.enriched, quarantine_table(root, suffix))
+    reasons = Counter(r["reason"] for r in classify_raw(raw).select("reason").collect())
+    enriched = spark.table(layers.enriched.qualified_name)
+    assert enriched.count() == reasons[None]
+    assert enriched.where("date <> '2024-12-12 15:16:07.777000'").count() == 0
+    stored = Counter(r["reason"] for r in spark.table(quarantine_table(root, suffix).qualified_name).collect())
+    assert stored == {k: v for k, v in reasons.items() if k is not None}
