@@ -215,3 +215,16 @@ def test_stamp_and_constants_edge_cases(spark):
     out = add_constants(stamp(same, datetime(2026, 1, 1)), {"gender": "male", "revision": 1})
     assert out.count() == 100 and out.distinct().count() == 1
     assert dict(out.dtypes)["revision"] == "int"
+
+
+def test_delta_tables_when_the_connector_is_installed(spark):
+    from layerflow.tables import format_is_writable
+
+    if not format_is_writable(spark, "delta"):
+        pytest.skip("no Delta Lake connector in this session")
+    spec = _spec(spark, fmt="delta")
+    append(spark.createDataFrame([("a", 1)], "name string, age int"), spec)
+    append(spark.createDataFrame([("b", 2, "SE")], "name string, age int, country string"), spec)
+    assert _rows(spark.table(spec.qualified_name)) == [("a", 1, None), ("b", 2, "SE")]
+    with pytest.raises(ContractViolation):
+        append(spark.createDataFrame([(None, 3, "SE")], "name string, age int, country string"), spec)
