@@ -63,14 +63,13 @@ def _prepare(df: DataFrame, spec: TableSpec, *, evolve: bool) -> DataFrame:
         if f.name in required else F.col(quote_ident(f.name))
         for f in current.fields
     ]
-    out = df.select(*ordered)
-    if spec.partition_by:
-        # Few, even files per partition value; AQE splits a skewed value.
-        out = out.hint("rebalance", *spec.partition_by)
-    return out
+    return df.select(*ordered)
 
 
 def _insert(out: DataFrame, spec: TableSpec, *, overwrite: bool) -> None:
+    if spec.partition_by:
+        # Few, even files per partition value; AQE splits a skewed value.
+        out = out.hint("rebalance", *spec.partition_by)
     try:
         out.write.insertInto(f"{spec.database}.{spec.name}", overwrite=overwrite)
     except Exception as exc:
