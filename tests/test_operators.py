@@ -381,3 +381,36 @@ def test_quarantine_split_sends_valid_rows_downstream(spark, sf001):
     assert enriched.where("date <> '2024-12-12 15:16:07.777000'").count() == 0
     stored = Counter(r["reason"] for r in spark.table(quarantine_table(root, suffix).qualified_name).collect())
     assert stored == {k: v for k, v in reasons.items() if k is not None}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_schema_diff_and_drift_history_match_python(spark, scale):
+    from datetime import timezone
+
+    specs = {r["table_name"]: r["columns"] for r in read_input(spark, folder(scale), "table_specs").collect()}
+    batches = read_input(spark, folder(scale), "batch_schemas").collect()
+    declared = specs["raw_people"]
+    want = Counter()
+    for b in batches:
+        if b["table_name"] != "raw_people":
+            continue
+        names = {c["name"] for c in b["columns"]}
+        dtypes = {c["name"]: c["type"] for c in declared}
+        for d in declared:
+            if d["name"] not in names:
+                want[(b["batch_id"], d["name"], d["type"], "", "")] += 1
+        for c in b["columns"]:
+            if c["name"] not in dtypes:
+                want[(b["batch_id"], "", "", c["name"], c["type"])] += 1
+            elif dtypes[c["name"]] != c["type"]:
+                want[(b["batch_id"], c["name"], dtypes[c["name"]], c["name"], c["type"])] += 1
+    got = Counter(tuple(r) for r in schemas.schema_diff(spark, folder(scale)).collect())
+    assert got == want
+
+    drift = Counter()
+    for b in batches:
+        day = b["arrived_at"].replace(tzinfo=timezone.utc).date() if b["arrived_at"].tzinfo is None else b["arrived_at"].astimezone(timezone.utc).date()
+        drift[(b["table_name"], day, _py_verdict(b["columns"], specs.get(b["table_name"]))[0])] += 1
+    got_drift = {(r["table_name"], r["day"], r["verdict"]): r["n_batches"]
+                 for r in schemas.schema_drift_history(spark, folder(scale)).collect()}
+    assert got_drift == dict(drift)
