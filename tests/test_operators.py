@@ -414,3 +414,27 @@ def test_schema_diff_and_drift_history_match_python(spark, scale):
     got_drift = {(r["table_name"], r["day"], r["verdict"]): r["n_batches"]
                  for r in schemas.schema_drift_history(spark, folder(scale)).collect()}
     assert got_drift == dict(drift)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_latest_enriched_per_person_matches_python(spark, scale):
+    import re
+
+    def parsed(text):
+        if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?", text):
+            return None
+        try:
+            return datetime.fromisoformat(text)
+        except ValueError:
+            return None
+
+    want = {}
+    for r in read_input(spark, folder(scale), "enriched_people").collect():
+        stamp_time = parsed(r["date"])
+        if r["name"] is None or r["age"] is None or stamp_time is None:
+            continue
+        last, n = want.get((r["name"], r["age"]), (stamp_time, 0))
+        want[(r["name"], r["age"])] = (max(last, stamp_time), n + 1)
+    got = {(r["name"], r["age"]): (r["last_run"], r["n_copies"])
+           for r in people.latest_enriched_per_person(spark, folder(scale)).collect()}
+    assert got == want
