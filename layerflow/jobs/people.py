@@ -86,19 +86,21 @@ def top_names(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent normal forms of names, ties at the boundary kept.
 
     The k-th count is found with a top-k (a per-partition heap, then a merge), so no
-    global sort runs over all distinct names; the final rank runs over the few kept.
+    global sort runs over all distinct names; ranks come from the kept names' distinct
+    counts.
     """
     raw = read_input(spark, folder, "raw_people")
     total = raw.select(F.count(F.lit(1))).scalar()
     norms = cut_lineage(name_counts(raw).groupBy("norm_name").agg(F.sum("n_rows").alias("n_rows")))
     threshold = norms.orderBy(F.col("n_rows").desc()).limit(k).select(F.min("n_rows")).scalar()
     kept = norms.where(F.col("n_rows") >= threshold)
-    w = Window.orderBy(F.col("n_rows").desc())
-    return kept.select(
-        "norm_name",
-        "n_rows",
-        (F.col("n_rows") / total).alias("share"),
-        F.rank().over(w).cast("int").alias("rank"),
+    # Rank = 1 + names with a larger count. It is computed over the distinct counts of
+    # the kept names (at most k of them), so ties at the boundary never meet in one task.
+    levels = kept.groupBy("n_rows").agg(F.count(F.lit(1)).alias("tied"))
+    above = Window.orderBy(F.col("n_rows").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = levels.select("n_rows", (F.coalesce(F.sum("tied").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return kept.join(ranks, "n_rows").select(
+        "norm_name", "n_rows", (F.col("n_rows") / total).alias("share"), "rank"
     )
 
 
