@@ -107,14 +107,16 @@ def top_names(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def approx_hot_names(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     """Written names holding at least ``phi`` of all raw rows, with their share.
 
-    Counts are combined map-side per partition, so the shuffle carries one partial
-    count per distinct name and partition, whatever the skew.
+    One pass over the rows: counts per written name (NULL as its own group) are
+    combined map-side, so the shuffle carries one partial count per distinct name and
+    partition whatever the skew; the total is the sum of those counts.
     """
-    raw = read_input(spark, folder, "raw_people")
-    total = raw.select(F.count(F.lit(1))).scalar()
-    counts = raw.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(phi * total)).select(
-        "name", (F.col("n") / F.lit(total)).alias("share_est")
+    counts = cut_lineage(
+        read_input(spark, folder, "raw_people").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    )
+    total = counts.select(F.sum("n")).scalar()
+    return counts.where(F.col("name").isNotNull() & (F.col("n") >= F.lit(phi) * total)).select(
+        "name", (F.col("n") / total).alias("share_est")
     )
 
 

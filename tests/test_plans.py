@@ -59,7 +59,7 @@ BATCH_JOBS = [
     people.latest_enriched_per_person, people.gold_name_counts, people.layer_reconciliation,
     snapshots.snapshot_diff, snapshots.diff_rows, snapshots.align_by_key, snapshots.people_as_of,
     runs.job_run_audit, runs.run_overlaps, runs.ledger_file_status, runs.batch_load_reconciliation,
-    runs.landing_new_files, landing.scan_landing_zone, landing.landing_parse_errors,
+    runs.landing_new_files, runs.landing_ledger_gaps, landing.scan_landing_zone, landing.landing_parse_errors,
     landing.landing_duplicate_files, landing.late_landing_files, schemas.check_batch_schemas,
     schemas.schema_diff, schemas.schema_drift_history,
 ]
