@@ -228,3 +228,19 @@ def test_delta_tables_when_the_connector_is_installed(spark):
     assert _rows(spark.table(spec.qualified_name)) == [("a", 1, None), ("b", 2, "SE")]
     with pytest.raises(ContractViolation):
         append(spark.createDataFrame([(None, 3, "SE")], "name string, age int, country string"), spec)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
+def test_write_path_round_trip_and_refusal(spark, fmt):
+    from pyspark.errors import AnalysisException
+
+    # Made-up rows for the test: spaces, quotes, a line break, NULL against ''.
+    rows = [(" a", 1), ('b "q"\nc', None), ("", 3), (None, 4)]
+    df = spark.createDataFrame(rows, "name string, age int")
+    path = f"{scratch_dir(spark, 'test-write-path')}/people"
+    write_path(df, path, fmt)
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType())])
+    assert sorted(map(tuple, read_path(spark, path, schema, fmt).collect()), key=str) == sorted(rows, key=str)
+    with pytest.raises(AnalysisException):
+        write_path(df, path, fmt)
+    assert read_path(spark, path, schema, fmt).count() == len(rows)
