@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layerflow.storage import scratch_dir
 
@@ -23,6 +24,19 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Up to so many ids, of 8 bytes each, are sent to every executor.
+BROADCAST_IDS = 1_000_000
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among the stored, distinct ``ids (doc_id)``.
+
+    A short list goes to the documents; for a longer one both sides are shuffled by id.
+    """
+    short = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if short else ids, "doc_id", "left_semi")
+
+
 class Recent(dict):
     """Values of a function by argument; keeps between ``limit`` and twice as many of the latest.
 
