@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 from layerflow.functions.names import norm_name
 from layerflow.storage import cut_lineage
 
-# Upper bound on star rounds; components are found in O(log^2 n) rounds.
-MAX_ROUNDS = 64
-
 
 def strip_marks(col: Column) -> Column:
     """The text with accents and other combining marks removed (via ICU's decomposer)."""
@@ -87,17 +84,15 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node id of each node's connected component.
 
-    ``edges`` holds undirected edges ``(a, b)`` between string node ids. Large-star
+    ``edges`` holds undirected edges ``(a, b)`` between node ids of any ordered type. Large-star
     and small-star steps alternate until every component is a star around its
     smallest node (Kiveris et al., 2014: O(log^2 n) rounds); each round's edges are
     checkpointed.
     """
     current = cut_lineage(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
     nodes = _both_ways(edges).select(F.col("a").alias("node")).distinct()
-    for _ in range(MAX_ROUNDS):
+    while not _is_forest_of_stars(current):
         current = cut_lineage(_small_star(_large_star(current)))
-        if _is_forest_of_stars(current):
-            break
     centre = _both_ways(current).groupBy("a").agg(F.min("b").alias("m")).select(
         F.col("a").alias("node"), F.least("a", "m").alias("label")
     )
