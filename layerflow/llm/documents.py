@@ -4,9 +4,11 @@ Documents that share a band of their signatures are candidates. A candidate pair
 compared batch by batch, and the pair is dropped as soon as the chance that it is similar enough,
 given the matches so far, falls below a chosen bound. What is left is verified on the full sets.
 
-Only links that join groups matter, so candidates come in two steps: first each document with one
-document of each of its bands, then, across the groups found so far, every pair that shares a band.
-A large group of copies thus costs about one comparison a copy.
+Only links that join groups matter, so candidates come in two steps: first each document with the
+most similar of one document of each of its bands, then, across the groups found so far, every pair
+that shares a band. A large group of copies thus costs a few comparisons a copy. Edited copies that
+belong to no group have many shingles that no other document has, which bounds their similarity
+to all others and leaves few of their pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from layerflow.operators.identity import connected_components
 BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
 BATCH = 32
+#: With so many of its likeliest partners a document is compared in the first step.
+NEAREST = 3
 #: A pair is dropped once the chance that it reaches the threshold is below this.
 MISS = 1e-5
 
@@ -122,34 +126,34 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
     return pairs.join(own("a"), "a").join(own("b"), "b").mapInArrow(run, "a long, b long, matches long")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets overlap by ``percent`` of their union at least."""
+def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id, shingles``: the full set of each document in ``ids (doc_id)``, stored."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(x, size).tobytes() for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+            found = [shingle_set(x, size).view(np.int64) for x in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+    texts = rows_with_ids(docs.selectExpr("cast(doc_id as long) doc_id", "text"), stored(ids.distinct(), "near-copies-ids"))
+    return stored(texts.mapInArrow(run, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "near-copies-sets")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets share ``percent`` of their union at least, stored."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
             for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")  # merges the two sorted runs
+                both = np.sort(np.concatenate([a.values.to_numpy(), b.values.to_numpy()]))
                 shared = int((both[1:] == both[:-1]).sum())
                 alike.append(100 * shared >= percent * (len(both) - shared))
             kept = batch.filter(pa.array(alike, pa.bool_()))
             yield pa.RecordBatch.from_arrays([kept.column("a"), kept.column("b")], ["a", "b"])
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-copies-ids")
-    held = stored(
-        rows_with_ids(docs.selectExpr("cast(doc_id as long) doc_id", "text"), ids)
-        .mapInArrow(sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]),
-        "near-copies-sets",
-    )
-    own = lambda side: held.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
-    return pairs.select("a", "b").join(own("a"), "a").join(own("b"), "b").mapInArrow(compare, "a long, b long")
+    own = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
+    found = pairs.select("a", "b").join(own("a"), "a").join(own("b"), "b").mapInArrow(run, "a long, b long")
+    return stored(found, "near-copies-links")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -174,17 +178,25 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         "near-copies-distinct",
     )
     banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    centres = banded.groupBy("band").agg(F.min("doc_id").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Each band picks its own centre by hash, so that a document meets many different partners.
+    centres = banded.groupBy("band").agg(
+        F.min_by("doc_id", F.struct(F.xxhash64("band", "doc_id"), "doc_id")).alias("centre"), F.count(F.lit(1)).alias("n")
+    ).where("n > 1")
     members = stored(banded.join(centres.select("band", "centre"), "band"), "near-copies-bands")
 
     stars = members.where("doc_id <> centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
     likely = _likely(stars, distinct, percent / 100)
-    nearest = likely.groupBy("a").agg(F.max_by("b", F.struct("matches", "b")).alias("b"))
-    links = stored(_links(stored(nearest, "near-copies-nearest"), docs, shingle_words, percent), "near-copies-links")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("matches", "b")), asc=False), 1, NEAREST)  # one a band at most
+    nearest = likely.groupBy("a").agg(best.alias("best")).select("a", F.explode("best.b").alias("b"))
+    nearest = stored(nearest, "near-copies-nearest")
+    sets = _sets(docs, nearest.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_words)
+    links = _links(nearest, sets, percent)
     groups = stored(connected_components(links), "near-copies-groups")
 
-    across = stored(_likely(_pairs_across(members, groups), distinct, percent / 100), "near-copies-across")
-    further = stored(_links(across, docs, shingle_words, percent), "near-copies-links")
+    mixed = _mixed_bands(members, groups)
+    sets = _sets(docs, mixed.select("doc_id"), shingle_words)
+    across = stored(_likely(_pairs_across(mixed, sets, percent), distinct, percent / 100), "near-copies-across")
+    further = _links(across, sets, percent)
     if not further.isEmpty():
         joined = groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
         groups = stored(connected_components(joined.unionByName(further)), "near-copies-groups")
@@ -198,10 +210,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     )
 
 
-def _pairs_across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of documents that share a band but not, so far, a group.
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``band, doc_id, own, largest`` of bands with documents of several groups.
 
-    In each band the largest group is only compared with the rest, never with itself.
+    ``own`` is the document's group and ``largest`` the band's largest one.
     """
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("label", "doc_id").alias("own")
@@ -211,9 +223,31 @@ def _pairs_across(members: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("largest"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1")
     )
-    mixed = stored(grouped.join(largest.select("band", "largest"), "band"), "near-copies-mixed")
-    rest = mixed.where("own <> largest").select("band", F.col("doc_id").alias("a"), F.col("own").alias("own_a"))
+    return stored(grouped.join(largest.select("band", "largest"), "band"), "near-copies-mixed")
+
+
+def _pairs_across(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that share a band but no group, and can be similar enough.
+
+    In each band the largest group is only compared with the rest, never with itself. What two
+    documents share is at most what each has in common with any other.
+    """
+    alone = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        .groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+    )
+    sizes = sets.select("doc_id", F.size("shingles").alias("size")).join(alone, "doc_id", "left").select(
+        "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")
+    )
+    able = mixed.join(stored(sizes.where(100 * F.col("common") >= percent * F.col("size")), "near-copies-able"), "doc_id")
+    rest = able.where("own <> largest").select(
+        "band", F.col("doc_id").alias("a"), F.col("own").alias("own_a"), F.col("size").alias("size_a"), F.col("common").alias("common_a")
+    )
+    shared = F.least("common", "common_a")
     # A pair within the rest would come up from both sides; the smaller id asks.
-    return rest.join(mixed, "band").where(
-        (F.col("own") != F.col("own_a")) & ((F.col("own") == F.col("largest")) | (F.col("a") < F.col("doc_id")))
+    return rest.join(able, "band").where(
+        (F.col("own") != F.col("own_a"))
+        & ((F.col("own") == F.col("largest")) | (F.col("a") < F.col("doc_id")))
+        & (100 * shared >= percent * (F.col("size") + F.col("size_a") - shared))
     ).select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
