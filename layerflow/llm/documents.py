@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerflow.llm.shared import rows_with_ids, stored
-from layerflow.llm.shingles import mix, shingle_hashes, word_hashes
+from layerflow.llm.shingles import distinct, mix, shingle_hashes, word_hashes
 from layerflow.operators.identity import connected_components
 
 #: A pair with a similarity of 0.8 shares none of the bands with a chance of 3 in a million.
@@ -41,7 +41,7 @@ _SHIFTS = _RANDOM.integers(0, 1 << 32, (HASHES, 1), np.uint32)
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct shingle hashes of the whole text; empty without words."""
-    return np.unique(shingle_hashes(word_hashes(text or ""), size))
+    return distinct(shingle_hashes(word_hashes(text or ""), size))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import bpe, documents, language, licenses, secrets, tokens, urls
+from layerflow.llm import benchmarks, bpe, documents, language, licenses, secrets, tokens, urls
 from layerflow.storage import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -72,3 +72,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return documents.near_copies(_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in every document."""
+    return benchmarks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

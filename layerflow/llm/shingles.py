@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import re
 
 import numpy as np
 
 _RANDOM = np.random.default_rng(20240229)
 #: White space is 0x20 and 0x09 to 0x0D; A-Z hash as a-z.
-_IS_WORD = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
+_IS_WORD = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)], np.int8)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
 _BYTE[65:91] = _BYTE[97:123]
-_POWER = np.uint64(0x9E3779B97F4A7C15)
+_POWER = 0x9E3779B97F4A7C15
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 #: Longer texts are hashed piece by piece, which bounds the memory.
 PIECE = 1 << 20
@@ -24,18 +25,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@functools.lru_cache(maxsize=4)
+def _powers(base: int, count: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2**64, from the power of 0 on."""
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
 def _word_hashes(data: bytes) -> np.ndarray:
+    """Polynomial hashes: differences of one running sum, divided by the power at the word's start."""
     codes = np.frombuffer(data, np.uint8)
-    at = np.flatnonzero(_IS_WORD[codes])
-    if not len(at):
-        return np.zeros(0, np.uint64)
-    starts = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-    lengths = np.diff(starts, append=len(at))
-    offsets = np.arange(len(at)) - np.repeat(starts, lengths)
-    powers = np.full(int(lengths.max()), _POWER)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    return mix(np.add.reduceat(_BYTE[codes[at]] * powers[offsets], starts) + lengths.astype(np.uint64))
+    is_word = np.zeros(len(codes) + 2, np.int8)
+    is_word[1:-1] = _IS_WORD[codes]
+    edges = np.flatnonzero(is_word[1:] != is_word[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    count = 1 << max(12, len(codes).bit_length())
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(_BYTE[codes] * _powers(_POWER, count)[: len(codes)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers(pow(_POWER, -1, 1 << 64), count)[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -55,7 +64,13 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     size = min(size, len(words))
     if not size:
         return words
-    total = np.zeros(len(words) - size + 1, np.uint64)
-    for i in range(size):
-        total = mix(total + words[i : i + len(total)])
-    return total
+    total = np.full(len(words) - size + 1, size, np.uint64)
+    for i, factor in enumerate(_powers(_POWER, 1 << 12)[1 : size + 1]):
+        total += words[i : i + len(total)] * factor
+    return mix(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in ascending order."""
+    hashes = np.sort(hashes)
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
