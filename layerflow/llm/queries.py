@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import benchmarks, bpe, documents, language, licenses, secrets, tokens, urls
+from layerflow.llm import benchmarks, bpe, documents, language, licenses, secrets, tokens, urls, vectors
 from layerflow.storage import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -77,3 +77,8 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in every document."""
     return benchmarks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_copies_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
