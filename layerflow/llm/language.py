@@ -21,7 +21,7 @@ FEATURES = 1 << 13
 #: At most so many labelled texts of each language are learned from, chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 300
 CENTROIDS = 3
-#: A text is rejected below this share of the smallest cosine between a centroid and its own sample.
+#: A text is rejected below this share of the smallest cosine between its centroid and the language's sample.
 REJECT_BELOW = 0.3
 UNKNOWN = "und"
 
@@ -63,7 +63,10 @@ class LanguageModel:
 
 
 def _cluster(rows: np.ndarray, count: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means; each further seed is the row furthest from the seeds before it."""
+    """Spherical k-means; each further seed is the row furthest from the seeds before it.
+
+    Returns the centroids and the smallest cosine between each and any row.
+    """
     seeds = [_unit(rows.mean(axis=0))]
     while len(seeds) < min(count, len(rows)):
         seeds.append(rows[np.argmin(np.max(rows @ np.array(seeds).T, axis=1))])
@@ -73,8 +76,7 @@ def _cluster(rows: np.ndarray, count: int, rounds: int = 10) -> tuple[np.ndarray
         centroids = np.array([_unit(rows[nearest == i].mean(axis=0)) if (nearest == i).any() else c for i, c in enumerate(centroids)])
     nearest = np.argmax(rows @ centroids.T, axis=1)
     used = np.unique(nearest)
-    least = np.array([(rows[nearest == i] @ centroids[i]).min() for i in used])
-    return centroids[used], least
+    return centroids[used], (rows @ centroids[used].T).min(axis=0)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:

@@ -174,12 +174,11 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join(parts) + text[at:]
 
 
-def find_secrets(docs: DataFrame, formats: FormatAutomaton, with_text: bool = False) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: FormatAutomaton) -> DataFrame:
     """``doc_id``, matches of each fixed pattern, the digest of their spans, and all spans as text.
 
     ``docs`` has ``doc_id, text``; other columns are ignored. A null text counts as empty. Spans
-    are written ``kind:start:end`` in code points, end exclusive, joined by commas. ``with_text``
-    adds ``redacted``: the text without its credentials (null stays null).
+    are written ``kind:start:end`` in code points, end exclusive, joined by commas.
     """
     sent = docs.sparkSession.sparkContext.broadcast(formats)
 
@@ -191,16 +190,27 @@ def find_secrets(docs: DataFrame, formats: FormatAutomaton, with_text: bool = Fa
                 spans = all_spans(text or "", sent.value)
                 base = [x for x in spans if x[0] != LEARNED]
                 counts = [sum(x[0] == kind for x in base) for kind, *_ in PATTERNS]
-                row = (*counts, hashlib.sha256(join(base).encode()).hexdigest(), join(spans))
-                rows.append((*row, text if not spans else redact(text, spans)) if with_text else row)
-            kinds = [pa.int64()] * 3 + [pa.string()] * (3 if with_text else 2)
+                rows.append((*counts, hashlib.sha256(join(base).encode()).hexdigest(), join(spans)))
+            kinds = [pa.int64()] * 3 + [pa.string()] * 2
             columns = list(zip(*rows)) if rows else [[]] * len(kinds)
-            names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "redacted"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))], names[: len(kinds) + 1]
+                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"],
             )
 
-    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        run, schema + (", redacted string" if with_text else "")
+        run, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     )
+
+
+def remove_secrets(docs: DataFrame, formats: FormatAutomaton) -> DataFrame:
+    """``docs`` with a placeholder for every credential in ``text``; other columns stay as they are."""
+    sent = docs.sparkSession.sparkContext.broadcast(formats)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x and redact(x, all_spans(x, sent.value)) for x in batch.column("text").to_pylist()]
+            place = batch.schema.get_field_index("text")
+            yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
+
+    return docs.mapInArrow(run, docs.schema)

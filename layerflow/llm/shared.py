@@ -28,13 +28,14 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 BROADCAST_IDS = 1_000_000
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is among the stored, distinct ``ids (doc_id)``.
+def rows_with_ids(docs: DataFrame, ids: DataFrame, found: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among the stored, distinct ``ids (doc_id)``, or is not.
 
-    A short list goes to the documents; for a longer one both sides are shuffled by id.
+    A short list goes to the documents; for a longer one both sides are shuffled by id. Rows
+    without an id are in no list.
     """
     short = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if short else ids, "doc_id", "left_semi")
+    return docs.join(F.broadcast(ids) if short else ids, "doc_id", "left_semi" if found else "left_anti")
 
 
 class Recent(dict):

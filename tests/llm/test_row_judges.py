@@ -64,10 +64,11 @@ def test_learned_formats(spark):
     assert sum(formats.accepts(k) for k in KEYS) >= 0.9 * len(KEYS)
     assert formats.states < 20
     fresh = KEYS[5][:22]  # too short for the fixed pattern
-    found = secrets.find_secrets(spark.createDataFrame([(1, f"see {fresh}!"), (2, "thisisoneverylongword2"), (3, None)], docs.schema), formats, True)
-    rows = {r.doc_id: r for r in found.collect()}
-    assert rows[1].spans == "format:4:26" and rows[1].redacted == f"see {secrets.PLACEHOLDER}!"
-    assert rows[2].spans == "" and rows[3].redacted is None
+    others = spark.createDataFrame([(1, f"see {fresh}!"), (2, "thisisoneverylongword2"), (3, None)], docs.schema)
+    rows = {r.doc_id: r for r in secrets.find_secrets(others.selectExpr("*", "1 as spans"), formats).collect()}
+    assert [rows[i].spans for i in (1, 2, 3)] == ["format:4:26", "", ""]
+    cleaned = secrets.remove_secrets(others.selectExpr("'x' as spans", "*"), formats).collect()
+    assert list(map(tuple, cleaned)) == [("x", 1, f"see {secrets.PLACEHOLDER}!"), ("x", 2, "thisisoneverylongword2"), ("x", 3, None)]
     assert rows[1].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
