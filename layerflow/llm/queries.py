@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import benchmarks, bpe, documents, language, licenses, secrets, tokens, urls, vectors
+from layerflow.llm import benchmarks, bpe, documents, language, licenses, passages, secrets, tokens, urls, vectors
 from layerflow.storage import scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +82,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9."""
     return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that earlier documents hold."""
+    return passages.remove_repeated_passages(_table(spark, folder, "documents"))

@@ -11,6 +11,7 @@ _RANDOM = np.random.default_rng(20240229)
 #: White space is 0x20 and 0x09 to 0x0D; A-Z hash as a-z.
 _IS_WORD = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)], np.int8)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
+_EXACT_BYTE = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]
 _POWER = 0x9E3779B97F4A7C15
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -47,6 +48,14 @@ def _word_hashes(data: bytes) -> np.ndarray:
     return mix(hashes + (ends - starts).astype(np.uint64))
 
 
+def string_hashes(data: bytes, size: int) -> np.ndarray:
+    """A hash of every string of ``size`` bytes in ``data``, which has that many at least."""
+    count = 1 << max(12, len(data).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT_BYTE[np.frombuffer(data, np.uint8)] * _powers(_POWER, count)[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _powers(pow(_POWER, -1, 1 << 64), count)[: len(sums) - size])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of every word, in order; words are what ASCII white space separates."""
     data = text.encode()
