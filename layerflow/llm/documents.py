@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ HASHES = BANDS * ROWS
 BATCH = 32
 #: With so many of its likeliest partners a document is compared in the first step.
 NEAREST = 3
+#: Groups of so many documents are compared with the rest in blocks of so many shingles, not by pairs.
+LARGE, BLOCK = 128, 1_000_000
 #: A pair is dropped once the chance that it reaches the threshold is below this.
 MISS = 1e-5
 
@@ -193,10 +196,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     links = _links(nearest, sets, percent)
     groups = stored(connected_components(links), "near-copies-groups")
 
-    mixed = _mixed_bands(members, groups)
-    sets = _sets(docs, mixed.select("doc_id"), shingle_words)
-    across = stored(_likely(_pairs_across(mixed, sets, percent), distinct, percent / 100), "near-copies-across")
-    further = _links(across, sets, percent)
+    large = stored(groups.groupBy("label").count().where(F.col("count") >= LARGE).select("label"), "near-copies-large")
+    mixed = _mixed_bands(members, groups, large)
+    in_large = groups.join(large, "label").select(F.col("label").alias("largest"), F.col("node").alias("doc_id"))
+    sets = _sets(docs, mixed.select("doc_id").union(in_large.select("doc_id")), shingle_words)
+    able = _able_members(mixed, sets, percent)
+    across = stored(_likely(_pairs_across(able, percent), distinct, percent / 100), "near-copies-across")
+    further = stored(_links(across, sets, percent).union(_links_to_large(able, in_large, sets, percent)), "near-copies-further")
     if not further.isEmpty():
         joined = groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
         groups = stored(connected_components(joined.unionByName(further)), "near-copies-groups")
@@ -210,10 +216,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     )
 
 
-def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``band, doc_id, own, largest`` of bands with documents of several groups.
+def _mixed_bands(members: DataFrame, groups: DataFrame, large: DataFrame) -> DataFrame:
+    """``band, doc_id, own, largest, is_large`` of bands with documents of several groups.
 
-    ``own`` is the document's group and ``largest`` the band's largest one.
+    ``own`` is the document's group and ``largest`` the band's largest one, which ``is_large`` marks
+    if it is among the ``large`` ones.
     """
     grouped = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("label", "doc_id").alias("own")
@@ -221,16 +228,16 @@ def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
     largest = (
         grouped.groupBy("band", "own").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("band").agg(F.max_by("own", F.struct("n", "own")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1")
+        .where("groups > 1").select("band", "largest")
+        .join(large.select(F.col("label").alias("largest"), F.lit(True).alias("is_large")), "largest", "left")
     )
-    return stored(grouped.join(largest.select("band", "largest"), "band"), "near-copies-mixed")
+    return stored(grouped.join(largest.na.fill(False, ["is_large"]), "band"), "near-copies-mixed")
 
 
-def _pairs_across(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that share a band but no group, and can be similar enough.
+def _able_members(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``mixed`` whose documents can be similar enough to any other, with ``size, common``.
 
-    In each band the largest group is only compared with the rest, never with itself. What two
-    documents share is at most what each has in common with any other.
+    ``common`` counts the shingles that some other document has too. It bounds what they share.
     """
     alone = (
         sets.select("doc_id", F.explode("shingles").alias("shingle"))
@@ -240,14 +247,66 @@ def _pairs_across(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = sets.select("doc_id", F.size("shingles").alias("size")).join(alone, "doc_id", "left").select(
         "doc_id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common")
     )
-    able = mixed.join(stored(sizes.where(100 * F.col("common") >= percent * F.col("size")), "near-copies-able"), "doc_id")
+    return stored(mixed.join(sizes.where(100 * F.col("common") >= percent * F.col("size")), "doc_id"), "near-copies-able")
+
+
+def _pairs_across(able: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that share a band but no group, and can be similar enough.
+
+    In each band the largest group is only compared with the rest, never with itself; and not
+    here if it is a large one.
+    """
     rest = able.where("own <> largest").select(
         "band", F.col("doc_id").alias("a"), F.col("own").alias("own_a"), F.col("size").alias("size_a"), F.col("common").alias("common_a")
     )
     shared = F.least("common", "common_a")
+    in_largest = F.col("own") == F.col("largest")
     # A pair within the rest would come up from both sides; the smaller id asks.
-    return rest.join(able, "band").where(
+    return rest.join(able.where(~in_largest | ~F.col("is_large")), "band").where(
         (F.col("own") != F.col("own_a"))
-        & ((F.col("own") == F.col("largest")) | (F.col("a") < F.col("doc_id")))
+        & (in_largest | (F.col("a") < F.col("doc_id")))
         & (100 * shared >= percent * (F.col("size") + F.col("size_a") - shared))
     ).select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+
+
+def shared_counts(own: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each set of ``own``, how many elements it shares with each of ``others``."""
+    values, owner = np.concatenate(others), np.repeat(np.arange(len(others)), [len(x) for x in others])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    for wanted in own:
+        first, last = np.searchsorted(values, wanted), np.searchsorted(values, wanted, side="right")
+        lengths = last - first
+        places = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+        yield np.bincount(owner[places], minlength=len(others))
+
+
+def _links_to_large(able: DataFrame, in_large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: one link at most from each document to each large group whose bands it shares.
+
+    Both sides are cut into blocks by the size of their sets, and every pair of blocks is compared
+    through an index of the group's shingles, without a row for each pair.
+    """
+    asking = able.where("is_large and own <> largest").select("largest", "doc_id").distinct().join(sets, "doc_id")
+    held = in_large.join(asking.select("largest").distinct(), "largest", "left_semi").join(sets, "doc_id")
+    blocks = lambda rows, name: rows.groupBy("largest").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias(name))
+    counts = blocks(asking, "n").join(blocks(held, "m"), "largest")
+    number = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = asking.join(counts, "largest").select("largest", number("n").alias("i"), every("m").alias("j"), "doc_id", "shingles", F.lit(True).alias("asks"))
+    right = held.join(counts, "largest").select("largest", every("n").alias("i"), number("m").alias("j"), "doc_id", "shingles", F.lit(False).alias("asks"))
+
+    def run(table: pa.Table) -> pa.Table:
+        pairs = []
+        own, others = table.filter(table["asks"]), table.filter(pa.compute.invert(table["asks"]))
+        if len(own) and len(others):
+            mine, theirs = ([x.values.to_numpy() for x in side["shingles"]] for side in (own, others))
+            sizes, ids = np.array([len(x) for x in theirs]), others["doc_id"].to_numpy()
+            for doc, wanted, shared in zip(own["doc_id"].to_pylist(), mine, shared_counts(mine, theirs)):
+                alike = np.flatnonzero(100 * shared >= percent * (sizes + len(wanted) - shared))
+                if len(alike):
+                    pairs.append((doc, int(ids[alike[0]])))
+        a, b = zip(*pairs) if pairs else ([], [])
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return left.unionByName(right).groupBy("largest", "i", "j").applyInArrow(run, "a long, b long")

@@ -42,8 +42,10 @@ def made_up(count: int, seed: int):
     return rows + [(2001, None), (2002, ""), (2003, " \n "), (2004, "One"), (2005, "one"), (2006, "É é"), (2007, "é é"), (2008, "x " * 9000)]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_match_a_comparison_of_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed,large", [(1, 128), (2, 3)])
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, seed, large):
+    monkeypatch.setattr(documents, "LARGE", large)
+    monkeypatch.setattr(documents, "BLOCK", 100 * large)
     rows = made_up(400, seed)
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as band", "1 as n_shingles")
     found = {r[0]: tuple(r)[1:] for r in documents.near_copies(docs, 4, 80).collect()}
