@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 # Stamp text: date, time and always six fraction digits.
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 # A stamp as accepted back: YYYY-MM-DD HH:MM:SS with an optional 1-6 digit fraction.
-STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_STAMP_PARSE = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-_UTC_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def format_run_time(run_time: datetime) -> str:
@@ -28,18 +26,22 @@ def format_run_time(run_time: datetime) -> str:
 
 def stamp_is_valid(col: Column) -> Column:
     """True when the text is a real calendar date and time in stamp form."""
-    parsed = F.try_to_timestamp(col, F.lit(_STAMP_PARSE))
-    return F.coalesce(col.rlike(STAMP_PATTERN) & parsed.isNotNull(), F.lit(False))
+    return F.coalesce(col.rlike(STAMP_PATTERN) & _as_utc(col).isNotNull(), F.lit(False))
 
 
-def parse_stamp_utc(col: Column, session_tz: str) -> Column:
-    """Parse stamp text as a UTC instant; NULL when it is not a valid stamp."""
-    wall = F.try_to_timestamp(col, F.lit(_STAMP_PARSE)).cast("timestamp_ntz")
-    local = F.convert_timezone(F.lit("UTC"), F.lit(session_tz), wall)
-    return F.when(stamp_is_valid(col), local.cast("timestamp"))
+def _as_utc(col: Column) -> Column:
+    """The text with its zone named, so that no local time is involved."""
+    return F.concat(col, F.lit("Z")).try_cast("timestamp")
 
 
-def utc_text(col: Column, session_tz: str) -> Column:
+def parse_stamp_utc(col: Column) -> Column:
+    """Parse stamp text as a UTC instant in any session zone; NULL when it is not a valid stamp."""
+    return F.when(stamp_is_valid(col), _as_utc(col))
+
+
+def utc_text(col: Column) -> Column:
     """Render a timestamp as ``YYYY-MM-DD HH:MM:SS.ffffff`` in UTC, whatever the session zone."""
-    wall = F.convert_timezone(F.lit(session_tz), F.lit("UTC"), col.cast("timestamp_ntz"))
-    return F.date_format(wall, _UTC_TEXT)
+    seconds = F.unix_micros(col).cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    text = wall.cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from layerflow.functions.checks import raw_reason
 from layerflow.functions.names import norm_name
 from layerflow.functions.stamps import parse_stamp_utc, stamp_is_valid, utc_text
-from layerflow.jobs import RAW_PEOPLE_SCHEMA, session_tz, workspace
+from layerflow.jobs import RAW_PEOPLE_SCHEMA, workspace
 from layerflow.operators.identity import person_clusters
 from layerflow.operators.transforms import stamp
 from layerflow.plans.layers import DEFAULT_RUN_TIME, LayerSet
@@ -364,10 +364,10 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     values only; the per-column statistics then run over those distinct values.
     """
     raw = read_input(spark, folder, "raw_people")
-    return profile_columns(raw, session_tz(spark))
+    return profile_columns(raw)
 
 
-def profile_columns(df: DataFrame, tz: str) -> DataFrame:
+def profile_columns(df: DataFrame) -> DataFrame:
     """Rows, NULLs, exact distinct values, min and max (as text) of every column of ``df``."""
     numeric = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DateType, T.TimestampType,
                T.TimestampNTZType, T.BooleanType)
@@ -408,7 +408,7 @@ def profile_columns(df: DataFrame, tz: str) -> DataFrame:
         for i, f in enumerate(fields):
             lv, sv = F.col(f"{prefix}_l"), F.col(f"{prefix}_s")
             if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-                t = utc_text(F.timestamp_micros(lv), tz)
+                t = utc_text(F.timestamp_micros(lv))
             elif isinstance(f.dataType, T.DateType):
                 t = F.date_from_unix_date(lv.cast("int")).cast("string")
             elif isinstance(f.dataType, T.BooleanType):
@@ -461,7 +461,7 @@ def enriched_stamp_check(spark: SparkSession, folder: str) -> DataFrame:
     per = enr.groupBy("date").agg(F.count(F.lit(1)).alias("n_rows"))
     return per.select(
         "date", "n_rows", stamp_is_valid(F.col("date")).alias("valid"),
-        parse_stamp_utc(F.col("date"), session_tz(spark)).alias("run_time"),
+        parse_stamp_utc(F.col("date")).alias("run_time"),
     )
 
 
@@ -471,7 +471,7 @@ def latest_enriched_per_person(spark: SparkSession, folder: str) -> DataFrame:
         F.col("name").isNotNull() & F.col("age").isNotNull() & stamp_is_valid(F.col("date"))
     )
     return enr.groupBy("name", "age").agg(
-        F.max(parse_stamp_utc(F.col("date"), session_tz(spark))).alias("last_run"),
+        F.max(parse_stamp_utc(F.col("date"))).alias("last_run"),
         F.count(F.lit(1)).alias("n_copies"),
     )
 

@@ -1,12 +1,11 @@
 """Overlapping intervals per group, as a bucketed range join.
 
 A plain self-join on the group key emits every pair inside a group, and one group may
-hold a third of all rows. Instead each interval is cut into fixed time buckets it
-touches, the join key is ``(group, bucket)``, and a pair is kept only in the bucket
-where the later of the two starts falls, so each overlapping pair comes out exactly
-once. Candidate pairs per bucket are bounded by the intervals active in that bucket.
-Open intervals (no end) run to just past the last start seen in the data, which
-overlaps exactly what an endless interval would.
+hold a third of all rows. Two intervals overlap where the later one starts inside the
+earlier one. So the intervals are filed under every fixed time bucket they touch and met,
+on ``(group, bucket)``, with the intervals that start in that bucket; each overlapping pair
+comes out exactly once. Open and far-reaching intervals run to just past the last start
+seen in the data, which overlaps exactly what they would.
 """
 
 from __future__ import annotations
@@ -42,30 +41,23 @@ def overlapping_pairs(
     if bucket_micros is None:
         span = max(stats["hi"] - stats["lo"], 1)
         bucket_micros = max(1_000_000, span * STARTS_PER_BUCKET // max(stats["n"], 1))
-    horizon = F.lit(last_start + 1)
     base = df.select(
         F.col(id_col).alias("id"),
         F.col(group_col).alias("grp"),
         F.unix_micros(start_col).alias("s"),
-        F.coalesce(F.unix_micros(end_col), F.greatest(horizon, F.unix_micros(start_col) + 1)).alias("e"),
+        F.least(F.unix_micros(end_col), F.lit(last_start + 1)).alias("e"),  # the horizon if there is no end
     ).where(F.col("e") > F.col("s"))
-    width = F.lit(bucket_micros)
-    spans = base.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor(F.col("s") / width), F.floor((F.col("e") - 1) / width))),
-    )
-    a = spans.alias("a")
-    b = spans.alias("b")
-    pairs = a.join(
-        b,
+    bucket = lambda at: F.floor(at / F.lit(bucket_micros))
+    held = base.select("*", F.explode(F.sequence(bucket(F.col("s")), bucket(F.col("e") - 1))).alias("bucket")).alias("a")
+    starting = base.withColumn("bucket", bucket(F.col("s"))).alias("b")
+    earlier = (F.col("a.s") < F.col("b.s")) | ((F.col("a.s") == F.col("b.s")) & (F.col("a.id") < F.col("b.id")))
+    pairs = held.join(
+        starting,
         (F.col("a.grp") == F.col("b.grp"))
         & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.id") < F.col("b.id")),
-    ).where(
-        (F.col("a.s") < F.col("b.e"))
         & (F.col("b.s") < F.col("a.e"))
-        & (F.col("a.bucket") == F.floor(F.greatest(F.col("a.s"), F.col("b.s")) / width))
+        & earlier,
     )
     return pairs.select(
-        F.col("a.id").alias("run_a"), F.col("b.id").alias("run_b"), F.col("a.grp").alias(group_col)
+        F.least("a.id", "b.id").alias("run_a"), F.greatest("a.id", "b.id").alias("run_b"), F.col("a.grp").alias(group_col)
     )

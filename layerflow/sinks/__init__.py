@@ -4,14 +4,16 @@ Appends go through a table registered at its declared location (``insertInto``),
 never through ``saveAsTable(..., path=...)``, which replaces existing files when the
 name is not yet registered. Columns are matched by name. A batch that drops a
 column, changes a type or carries NULL in a required column is refused as a whole;
-new columns widen the table first. Overwrites stage the checked batch in the shared
-folder, so a failure before the swap leaves the old rows in place, and a table can be
-overwritten from a query on itself.
+new columns widen the table first. Overwrites write the checked batch once, to a folder
+beside the table, and then exchange the two folders by renaming them, so a failure at any
+point leaves the old rows in place, and a table can be overwritten from a query on itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +26,6 @@ from layerflow.contracts import (
     refuse_incompatible,
 )
 from layerflow.sources.formats import text_format_options
-from layerflow.storage import scratch_dir
 from layerflow.tables import TableSpec, ensure_table, quote_ident, table_schema
 
 MODES = ("append", "overwrite", "errorifexists", "ignore")
@@ -66,41 +67,69 @@ def _prepare(df: DataFrame, spec: TableSpec, *, evolve: bool) -> DataFrame:
     return df.select(*ordered)
 
 
-def _insert(out: DataFrame, spec: TableSpec, *, overwrite: bool) -> None:
+def _save(out: DataFrame, spec: TableSpec, save) -> None:
+    """Run ``save(rows)``; a NULL in a required column refuses the whole batch."""
     if spec.partition_by:
         # Few, even files per partition value; AQE splits a skewed value.
         out = out.hint("rebalance", *spec.partition_by)
     try:
-        out.write.insertInto(f"{spec.database}.{spec.name}", overwrite=overwrite)
+        save(out)
     except Exception as exc:
         if is_null_guard_error(exc):
             raise ContractViolation("null_in_required", spec.required_columns) from None
         raise
-    out.sparkSession.catalog.refreshTable(f"{spec.database}.{spec.name}")
 
 
 def append(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
     """Append ``df`` to the declared table, creating the table at its path if absent."""
-    _insert(_prepare(df, spec, evolve=evolve), spec, overwrite=False)
+    name = f"{spec.database}.{spec.name}"
+    _save(_prepare(df, spec, evolve=evolve), spec, lambda rows: rows.write.insertInto(name))
+    df.sparkSession.catalog.refreshTable(name)
 
 
 def overwrite(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
-    """Replace the table's rows with ``df`` through a checked staging copy.
+    """Replace the table's rows with ``df``, which is written once.
 
-    The batch is checked and written in full to a fresh folder first; only then is
-    the table overwritten from that copy. The table stays at its location.
+    The batch is checked and written in full to a folder beside the table's. Then the table's
+    folder is renamed and the new one takes its place; if it cannot, the old one is put back.
+    The replaced rows stay beside the table, in ``<location>.replaced-<id>``, for the owner of
+    the storage to clear.
     """
     spark = df.sparkSession
     out = _prepare(df, spec, evolve=evolve)
-    staging = scratch_dir(spark, f"staging-{spec.name}")
+    run = uuid.uuid4().hex[:16]
+    location = spec.location.rstrip("/")
+    staged = f"{location}.staged-{run}"
+    options = text_format_options(spec.format) | dict(spec.options)
+    _save(
+        out, spec,
+        lambda rows: rows.write.format(spec.format).options(**options).partitionBy(*spec.partition_by).save(staged),
+    )
+    _exchange(spark, location, staged, f"{location}.replaced-{run}")
+    if spec.partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {spec.qualified_name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.rename(path(source), path(target)):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def _exchange(spark: SparkSession, location: str, staged: str, replaced: str) -> None:
+    """Put ``staged`` in the place of ``location``, whose files move to ``replaced``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    held = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    if held:
+        _rename(spark, location, replaced)
     try:
-        out.write.parquet(staging)
-    except Exception as exc:
-        if is_null_guard_error(exc):
-            raise ContractViolation("null_in_required", spec.required_columns) from None
+        _rename(spark, staged, location)
+    except Exception:
+        if held:
+            _rename(spark, replaced, location)
         raise
-    staged = spark.read.parquet(staging).select(*out.columns)
-    _insert(staged, spec, overwrite=True)
 
 
 def has_rows(df_or_spec, spark=None) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from layerflow.sources.formats import text_format_options
-from layerflow.tables import TableSpec, table_exists
+from layerflow.tables import TableSpec, stored_schema, table_exists
 
 __all__ = ["read_path", "read_table", "read_input", "read_landing", "spread", "text_format_options"]
 
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """
     if table_exists(spark, spec):
         return spark.table(spec.qualified_name)
-    return read_path(spark, spec.location, spec.schema, spec.format, **dict(spec.options))
+    return read_path(spark, spec.location, stored_schema(spark, spec), spec.format, **dict(spec.options))
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -74,9 +74,7 @@ def enrich_stream(raw: DataFrame, output: str, checkpoint: str, available_now: b
     ``date`` is the UTC time of the micro-batch that carried the row, as text; the
     timestamp is fixed per micro-batch by Spark.
     """
-    spark = raw.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    stamped = raw.withColumn("date", utc_text(F.current_timestamp(), tz))
+    stamped = raw.withColumn("date", utc_text(F.current_timestamp()))
     writer = stamped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
     return _start(writer.outputMode("append"), available_now)
 

@@ -54,10 +54,14 @@ class TableSpec:
     format: str = "parquet"
     location: str | None = None
     database: str = "default"
-    partition_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] | str = ()
     layer: str | None = None
     options: tuple[tuple[str, str], ...] = field(default=())
 
+    def __post_init__(self) -> None:
+        if isinstance(self.partition_by, str):  # a single column
+            object.__setattr__(self, "partition_by", (self.partition_by,))
+
     @property
     def qualified_name(self) -> str:
         return f"{quote_ident(self.database)}.{quote_ident(self.name)}"
@@ -148,13 +152,13 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(stmt)
 
 
-def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bool = False) -> bool:
+def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bool = True) -> bool:
     """Register ``spec`` as an external table at its location unless the name exists.
 
     Returns True when the table was created. Existing partitions under the location
-    become visible at once. With ``merge_file_schemas`` the stored Parquet files'
-    schemas are merged with the declaration, so columns added since the declaration
-    was written are picked up when a table is registered again.
+    become visible at once. The stored Parquet files' schemas are merged with the
+    declaration, so columns added since it was written are picked up when a table is
+    registered again; ``merge_file_schemas=False`` registers the declaration as it is.
     """
     if not format_is_writable(spark, spec.format):
         raise FormatNotWritable(f"no writer for format {spec.format!r} of table {spec.name}")
@@ -164,9 +168,7 @@ def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bo
     ensure_database(spark, spec.database, spec.location.rstrip("/").rsplit("/", 1)[0])
     if table_exists(spark, spec):
         return False
-    schema = spec.schema
-    if merge_file_schemas and spec.format == "parquet":
-        schema = _merged_file_schema(spark, spec)
+    schema = stored_schema(spark, spec) if merge_file_schemas else spec.schema
     stmt = f"CREATE TABLE IF NOT EXISTS {spec.qualified_name} ({ddl_of(schema)}) USING {spec.format}"
     if spec.partition_by:
         stmt += " PARTITIONED BY (" + ", ".join(quote_ident(c) for c in spec.partition_by) + ")"
@@ -186,7 +188,10 @@ def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bo
     return True
 
 
-def _merged_file_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
+def stored_schema(spark: SparkSession, spec: TableSpec) -> T.StructType:
+    """The declared columns, then those that the table's Parquet files have besides."""
+    if spec.format != "parquet":
+        return spec.schema
     try:
         stored = spark.read.option("mergeSchema", "true").parquet(spec.location).schema
     except AnalysisException:

@@ -438,3 +438,26 @@ def test_latest_enriched_per_person_matches_python(spark, scale):
     got = {(r["name"], r["age"]): (r["last_run"], r["n_copies"])
            for r in people.latest_enriched_per_person(spark, folder(scale)).collect()}
     assert got == want
+
+
+def test_runs_without_an_end_in_sight_overlap_all_later_ones(spark):
+    base = datetime(2026, 1, 1)
+    rows = [(i, "a", base + timedelta(minutes=i), base + timedelta(minutes=i, seconds=30)) for i in range(2000)]
+    rows.append((5000, "a", base, datetime(9999, 12, 31)))
+    df = spark.createDataFrame(rows, "run_id long, job_name string, started_at timestamp, ended_at timestamp")
+    pairs = overlapping_pairs(df, "run_id", "job_name", "started_at", "ended_at").collect()
+    assert sorted((r[0], r[1]) for r in pairs) == [(i, 5000) for i in range(2000)]
+
+
+def test_stamps_are_utc_in_a_zone_with_daylight_saving(spark):
+    from layerflow.functions.stamps import parse_stamp_utc, utc_text
+
+    stamps = ["2026-03-29 01:30:00.000001", "2026-03-29 02:30:00.5", "2026-10-25 00:30:00", "2026-10-25 01:30:00"]
+    df = spark.createDataFrame([(x,) for x in [*stamps, "2026-02-30 00:00:00", "2026-01-01 00:00:00\n", None]], "stamp string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        got = [r[0] for r in df.select(utc_text(parse_stamp_utc(F.col("stamp")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(x if "." in x else x + ".").ljust(26, "0") for x in stamps] + [None] * 3

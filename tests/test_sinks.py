@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow import sinks
 from layerflow.contracts import ContractViolation, check_schema
 from layerflow.sinks import DataExists, append, overwrite, write, write_path
 from layerflow.sources import read_path, read_table
@@ -244,3 +245,36 @@ def test_write_path_round_trip_and_refusal(spark, fmt):
     with pytest.raises(AnalysisException):
         write_path(df, path, fmt)
     assert read_path(spark, path, schema, fmt).count() == len(rows)
+
+
+def test_overwrite_that_cannot_take_its_place_keeps_rows(spark, monkeypatch):
+    spec = _spec(spark)
+    append(spark.createDataFrame([("a", 1)], "name string, age int"), spec)
+    rename = sinks._rename
+
+    def failing(session, source, target):
+        if ".staged-" in source:
+            raise OSError("storage is away")
+        rename(session, source, target)
+
+    monkeypatch.setattr(sinks, "_rename", failing)
+    with pytest.raises(OSError, match="storage is away"):
+        overwrite(spark.createDataFrame([("b", 2)], "name string, age int"), spec)
+    assert _rows(spark.table(spec.qualified_name)) == [("a", 1)]
+
+
+def test_overwrite_of_a_partitioned_table_drops_old_partitions(spark):
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("code", T.StringType())])
+    spec = _spec(spark, schema, partition_by="code")
+    append(spark.createDataFrame([(1, "a"), (2, "b")], "n int, code string"), spec)
+    overwrite(spark.createDataFrame([(3, "b"), (4, "c")], "n int, code string"), spec)
+    assert _rows(spark.table(spec.qualified_name)) == [(3, "b"), (4, "c")]
+
+
+def test_added_columns_stay_when_an_append_registers_the_table_again(spark):
+    spec = _spec(spark)
+    append(spark.createDataFrame([("a", 1, "x")], "name string, age int, city string"), spec)
+    forget(spark, spec)
+    assert read_table(spark, spec).columns == ["name", "age", "city"]
+    append(spark.createDataFrame([("b", 2, "y")], "name string, age int, city string"), spec)
+    assert _rows(read_table(spark, spec)) == [("a", 1, "x"), ("b", 2, "y")]
