@@ -15,10 +15,11 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from layerflow.llm.shared import Recent
+from layerflow.llm.shared import Recent, in_slices
 from layerflow.llm.tokenizer_files import TokenizerFile, special_strings, splits_before_spaces
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
@@ -187,13 +188,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, with_ids: bool = Fal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = open_bpe(sent.value)
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 ids = bpe.encode(text or "")
                 decoded = bpe.decode(ids)
                 row = (ids.count(",") + 1 if ids else 0, digest(ids), digest(decoded))
-                rows.append((*row, list(map(int, ids.split(","))) if ids else [], decoded) if with_ids else row)
+                rows.append((*row, np.fromstring(ids, np.int32, sep=","), decoded) if with_ids else row)
             kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.string()]
             columns = list(zip(*rows)) if rows else [[]] * (5 if with_ids else 3)
             yield pa.RecordBatch.from_arrays(
