@@ -272,3 +272,14 @@ def test_landing_stream_loads_new_files_once(spark, tmp_path):
     raw = spark.read.parquet(str(out / "raw"))
     assert sorted((r["name"], r["age"]) for r in raw.collect()) == [("Ann", 7), ("Cy", 30), ("Ed", 40)]
     assert spark.read.parquet(str(out / "bad")).count() == 3
+
+
+def test_a_very_long_quoted_field_is_read_whole(spark):
+    long_name = 'x, ""y"" ' * 12_000
+    content = f'name,age,country_code,recorded_at\n"{long_name}",5,DE,\n'.encode()
+    files = spark.createDataFrame(
+        [("ingress/people/a/2026-01-05/f.csv", datetime(2026, 1, 5), len(content), bytearray(content))],
+        "path string, modified_at timestamp, length long, content binary",
+    )
+    row = parse_landing(files).first()
+    assert row.reason is None and row.name == long_name.replace('""', '"')
