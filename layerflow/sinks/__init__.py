@@ -54,7 +54,7 @@ def _prepare(df: DataFrame, spec: TableSpec, *, evolve: bool) -> DataFrame:
             raise ContractViolation("null_in_required", required)
         cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in check.added)
         spark.sql(f"ALTER TABLE {spec.qualified_name} ADD COLUMNS ({cols})")
-        spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
+        spark.catalog.refreshTable(spec.qualified_name)
         current = table_schema(spark, spec)
     ordered = [
         guard_not_null(
@@ -82,7 +82,7 @@ def _save(out: DataFrame, spec: TableSpec, save) -> None:
 
 def append(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
     """Append ``df`` to the declared table, creating the table at its path if absent."""
-    name = f"{spec.database}.{spec.name}"
+    name = spec.qualified_name
     _save(_prepare(df, spec, evolve=evolve), spec, lambda rows: rows.write.insertInto(name))
     df.sparkSession.catalog.refreshTable(name)
 
@@ -108,7 +108,7 @@ def overwrite(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
     _exchange(spark, location, staged, f"{location}.replaced-{run}")
     if spec.partition_by:
         spark.sql(f"MSCK REPAIR TABLE {spec.qualified_name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(f"{spec.database}.{spec.name}")
+    spark.catalog.refreshTable(spec.qualified_name)
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

@@ -57,6 +57,8 @@ class TableSpec:
     partition_by: tuple[str, ...] | str = ()
     layer: str | None = None
     options: tuple[tuple[str, str], ...] = field(default=())
+    #: A catalog configured in the session; without one, the session's current catalog.
+    catalog: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.partition_by, str):  # a single column
@@ -64,7 +66,11 @@ class TableSpec:
 
     @property
     def qualified_name(self) -> str:
-        return f"{quote_ident(self.database)}.{quote_ident(self.name)}"
+        return f"{self.qualified_database}.{quote_ident(self.name)}"
+
+    @property
+    def qualified_database(self) -> str:
+        return ".".join(quote_ident(part) for part in (self.catalog, self.database) if part)
 
     @property
     def required_columns(self) -> list[str]:
@@ -145,8 +151,8 @@ class FormatNotWritable(ValueError):
     """The session has no writer for a declared format."""
 
 
-def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
-    stmt = f"CREATE DATABASE IF NOT EXISTS {quote_ident(name)}"
+def ensure_database(spark: SparkSession, qualified_name: str, location: str | None = None) -> None:
+    stmt = f"CREATE DATABASE IF NOT EXISTS {qualified_name}"
     if location:
         stmt += f" LOCATION {sql_string(location)}"
     spark.sql(stmt)
@@ -165,7 +171,7 @@ def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bo
     if spec.location is None:
         raise ValueError(f"table {spec.name} has no location")
     # A layer's database lives beside its tables: the folder holding the first one.
-    ensure_database(spark, spec.database, spec.location.rstrip("/").rsplit("/", 1)[0])
+    ensure_database(spark, spec.qualified_database, spec.location.rstrip("/").rsplit("/", 1)[0])
     if table_exists(spark, spec):
         return False
     schema = stored_schema(spark, spec) if merge_file_schemas else spec.schema
@@ -180,7 +186,7 @@ def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bo
     spark.sql(stmt)
     if spec.partition_by:
         try:
-            spark.catalog.recoverPartitions(f"{spec.database}.{spec.name}")
+            spark.catalog.recoverPartitions(spec.qualified_name)
         except Exception as exc:
             # A new table has no folder yet, so there is nothing to recover.
             if "FileNotFound" not in str(exc) and "does not exist" not in str(exc):

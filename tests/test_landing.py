@@ -222,6 +222,7 @@ def test_resume_load_is_restartable(spark, sf0001, tmp_path):
     first = resume_load(spark, files, ledger, raw, quarantine, load_id=2)
     expected = good_records(parse_landing(runs.pending_files(files, history))).count()
     assert first.count() == expected
+    assert spark.table(raw.qualified_name).count() == expected  # the stopped run's rows are gone
     assert finished_rows(spark, raw, ledger).count() == expected
     assert resume_load(spark, files, ledger, raw, quarantine, load_id=3).count() == 0
     assert finished_rows(spark, raw, ledger).count() == expected
@@ -283,3 +284,23 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     )
     row = parse_landing(files).first()
     assert row.reason is None and row.name == long_name.replace('""', '"')
+
+
+def test_quoted_line_breaks_and_bad_bytes(spark):
+    import csv
+    import io
+
+    # Made-up people for the test; one record has a byte that is no UTF-8.
+    rows = [["Ann\nLee", "5", "DE", ""], ['say "hi",\r\n\n you', "6", "SE", ""], ["Bo", "7", "", ""], ["", "8", "\n", ""]]
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\r\n").writerows([["name", "age", "country_code", "recorded_at"], *rows])
+    content = text.getvalue().encode() + b'B\xff,9,DE,\r\n"open,1,DE,\r\nCy,10,DE,' + b"," * 20_000 + b"\nDi,11,,\n"
+    files = spark.createDataFrame(
+        [("ingress/people/a/2026-01-05/f.csv", datetime(2026, 1, 5), len(content), bytearray(content))],
+        "path string, modified_at timestamp, length long, content binary",
+    )
+    got = {r.line_no: r for r in parse_landing(files).collect()}
+    assert [(got[n].name, got[n].age, got[n].reason) for n in (2, 4, 7)] == [(r[0], int(r[1]), None) for r in rows[:3]]
+    assert got[8].reason == "null_name" and got[8].country_code == "\n"
+    assert [got[n].reason for n in (10, 11, 12)] == ["bad_encoding", "field_count", "field_count"]
+    assert got[13].name == "Di" and got[13].reason is None and len(got) == 8
