@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from layerflow.jobs import workspace
 from layerflow.operators.diff import align_keys, diff_rows as diff_keyed_rows, fill_blanks as blank_nulls
-from layerflow.operators.snapshots import as_of, merge_changes, representatives, snapshot_changes
+from layerflow.operators.snapshots import as_of, merge_changes, representatives, snapshot_changes, versions
 from layerflow.operators.transforms import add_constants as add_literal_columns
 from layerflow.operators.transforms import stamp
 from layerflow.plans.layers import DEFAULT_RUN_TIME
@@ -101,7 +101,8 @@ FROM ({DIFF_ROWS_SQL})
 _REPRESENTATIVES_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY snapshot_date, person_id
-    ORDER BY updated_at DESC NULLS LAST, age DESC NULLS LAST, name ASC NULLS LAST) AS rn
+    ORDER BY updated_at DESC NULLS LAST, age DESC NULLS LAST, name ASC NULLS LAST,
+             gender ASC NULLS LAST, country_code ASC NULLS LAST) AS rn
   FROM people_snapshots) WHERE rn = 1
 """
 
@@ -163,6 +164,22 @@ SELECT person_id, name, gender FROM ({_REPRESENTATIVES_SQL})
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM people_snapshots)
 """
 
+
+def people_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every person's data, with the snapshot dates between which it held."""
+    return versions(_snaps(spark, folder))
+
+
+PEOPLE_HISTORY_SQL = f"""
+WITH days AS (SELECT snapshot_date, row_number() OVER w AS n, lead(snapshot_date) OVER w AS next_date
+              FROM (SELECT DISTINCT snapshot_date FROM people_snapshots) WINDOW w AS (ORDER BY snapshot_date)),
+runs AS (SELECT r.*, d.n, d.next_date,
+           d.n - row_number() OVER (PARTITION BY person_id, name, age, gender, country_code ORDER BY d.n) AS run
+         FROM ({_REPRESENTATIVES_SQL}) r JOIN days d USING (snapshot_date))
+SELECT person_id, min(snapshot_date) AS valid_from, arg_max_null(next_date, n) AS valid_to, name, age, gender, country_code
+FROM runs GROUP BY person_id, run, name, age, gender, country_code
+"""
+
 # Columns of the current-people table kept by the upsert job.
 CURRENT_PEOPLE_SCHEMA = T.StructType(
     [

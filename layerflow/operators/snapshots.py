@@ -1,5 +1,5 @@
-"""Keyed snapshots: representative rows, changes between consecutive snapshots,
-point-in-time views and merging changes into a current table."""
+"""Keyed snapshots: representative rows, changes between consecutive snapshots, versions
+over time, point-in-time views and merging changes into a current table."""
 
 from __future__ import annotations
 
@@ -13,15 +13,16 @@ _RN = "__rn"
 
 
 def representatives(snaps: DataFrame, key: str = "person_id", day: str = "snapshot_date") -> DataFrame:
-    """One row per (day, key): the largest ``updated_at``, then largest age, then smallest name.
+    """One row per (day, key): the largest ``updated_at``, then largest age, then smallest name,
+    gender and country.
 
-    NULL ages and names lose ties. The filter on ``row_number() = 1`` lets Spark cut
+    NULLs lose ties. The filter on ``row_number() = 1`` lets Spark cut
     each group to one row before and after the shuffle.
     """
     w = Window.partitionBy(day, key).orderBy(
         F.col("updated_at").desc_nulls_last(),
         F.col("age").desc_nulls_last(),
-        F.col("name").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("name", "gender", "country_code")],
     )
     return snaps.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
@@ -64,6 +65,30 @@ def snapshot_changes(snaps: DataFrame, key: str = "person_id", compared=COMPARED
     return joined.withColumn("change", change).where(F.col("change").isNotNull()).drop("__cur", "__prev")
 
 
+def versions(snaps: DataFrame, key: str = "person_id", compared=COMPARED) -> DataFrame:
+    """``<key>, valid_from, valid_to`` and the compared values of every version of every key.
+
+    A version lasts over consecutive snapshots in which the key is present with equal values (two
+    NULLs are equal). ``valid_to`` is the first snapshot after it, NULL if it reaches the last one.
+    All steps group by key, so the rows are shuffled once.
+    """
+    # One row per snapshot day, so the unpartitioned window is small.
+    ordered = Window.orderBy("snapshot_date")
+    days = snaps.select("snapshot_date").distinct().select(
+        "snapshot_date", F.row_number().over(ordered).alias("__n"), F.lead("snapshot_date").over(ordered).alias("__next")
+    )
+    rows = representatives(snaps.repartition(key), key).join(days, "snapshot_date")
+    history = Window.partitionBy(key).orderBy("__n")
+    goes_on = F.col("__n") == F.lag("__n").over(history) + 1
+    for c in compared:
+        goes_on = goes_on & F.col(c).eqNullSafe(F.lag(c).over(history))
+    starts = F.when(goes_on, 0).otherwise(1)
+    numbered = rows.withColumn("__starts", starts).withColumn("__version", F.sum("__starts").over(history))
+    return numbered.groupBy(key, "__version", *compared).agg(
+        F.min("snapshot_date").alias("valid_from"), F.max_by("__next", "__n").alias("valid_to")
+    ).select(key, "valid_from", "valid_to", *compared)
+
+
 def as_of(snaps: DataFrame, day: date, key: str = "person_id") -> DataFrame:
     """Representative rows of the latest snapshot not after ``day``, with their date."""
     latest = snaps.where(F.col("snapshot_date") <= F.lit(day)).select(F.max("snapshot_date")).scalar()

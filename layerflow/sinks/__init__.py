@@ -26,7 +26,7 @@ from layerflow.contracts import (
     refuse_incompatible,
 )
 from layerflow.sources.formats import text_format_options
-from layerflow.tables import TableSpec, ensure_table, quote_ident, table_schema
+from layerflow.tables import TableSpec, ensure_table, forget, quote_ident, table_schema
 
 MODES = ("append", "overwrite", "errorifexists", "ignore")
 
@@ -97,15 +97,78 @@ def overwrite(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
     """
     spark = df.sparkSession
     out = _prepare(df, spec, evolve=evolve)
-    run = uuid.uuid4().hex[:16]
-    location = spec.location.rstrip("/")
-    staged = f"{location}.staged-{run}"
-    options = text_format_options(spec.format) | dict(spec.options)
-    _save(
-        out, spec,
-        lambda rows: rows.write.format(spec.format).options(**options).partitionBy(*spec.partition_by).save(staged),
+    staged, replaced = _beside(spec)
+    _save(out, spec, lambda rows: _write_files(rows, spec, staged))
+    _exchange(spark, spec.location, staged, replaced)
+    _see_new_files(spark, spec)
+
+
+def migrate(df: DataFrame, old: TableSpec, new: TableSpec) -> None:
+    """Give a stored table the schema of ``new`` and the rows ``df``, converted from the old ones.
+
+    ``new`` has the name and the location of ``old``. The rows are written beside the table, before
+    it is touched; if it cannot then be registered anew, the old rows and the old schema are put
+    back. The old files stay in ``<location>.replaced-<id>``.
+    """
+    if (new.qualified_name, new.location) != (old.qualified_name, old.location):
+        raise ValueError("a migrated table keeps its name and its location")
+    check = check_schema(new.schema, df.schema)
+    refuse_incompatible(check)
+    if check.added:
+        raise ContractViolation("new_columns", [f.name for f in check.added])
+    spark = df.sparkSession
+    staged, replaced = _beside(new)
+    out = df.select(*[
+        guard_not_null(F.col(quote_ident(f.name)), f.name) if not f.nullable else F.col(quote_ident(f.name))
+        for f in new.schema.fields
+    ])
+    _save(out, new, lambda rows: _write_files(rows, new, staged))
+    _exchange(spark, old.location, staged, replaced)
+    try:
+        forget(spark, old)
+        ensure_table(spark, new)
+    except Exception:
+        _exchange(spark, old.location, replaced, staged)
+        forget(spark, new)
+        ensure_table(spark, old)
+        raise
+
+
+def compact(spark: SparkSession, spec: TableSpec, target_bytes: int = 128 << 20) -> None:
+    """Rewrite a table so that each partition has one file for every ``target_bytes`` it holds.
+
+    The rows of a partition are dealt over its files by hash, so a large one is written by several
+    tasks. As with :func:`overwrite`, the old files are replaced once the new ones are complete.
+    """
+    table = spark.table(spec.qualified_name)
+    keys = list(spec.partition_by)
+    files = table.select(*keys, "_metadata.file_path", "_metadata.file_size").distinct()
+    counts = files.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(
+        F.ceil(F.sum("file_size") / target_bytes).alias("__files")
     )
-    _exchange(spark, location, staged, f"{location}.replaced-{run}")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    rows = table.join(counts, same)
+    share = F.pmod(F.xxhash64(*[c for c in table.columns if c not in keys]), F.col("__files"))
+    staged, replaced = _beside(spec)
+    _write_files(rows.withColumn("__share", share).repartition(*keys, "__share").select(*table.columns), spec, staged)
+    _exchange(spark, spec.location, staged, replaced)
+    _see_new_files(spark, spec)
+
+
+def _beside(spec: TableSpec) -> tuple[str, str]:
+    """New folders beside the table's, for rows being written and for those they replace."""
+    location, run = spec.location.rstrip("/"), uuid.uuid4().hex[:16]
+    return f"{location}.staged-{run}", f"{location}.replaced-{run}"
+
+
+def _write_files(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    options = text_format_options(spec.format) | dict(spec.options)
+    rows.write.format(spec.format).options(**options).partitionBy(*spec.partition_by).save(path)
+
+
+def _see_new_files(spark: SparkSession, spec: TableSpec) -> None:
     if spec.partition_by:
         spark.sql(f"MSCK REPAIR TABLE {spec.qualified_name} SYNC PARTITIONS")
     spark.catalog.refreshTable(spec.qualified_name)
@@ -182,6 +245,8 @@ def write_path(
 __all__ = [
     "append",
     "overwrite",
+    "migrate",
+    "compact",
     "write",
     "write_path",
     "has_rows",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -278,3 +279,66 @@ def test_added_columns_stay_when_an_append_registers_the_table_again(spark):
     assert read_table(spark, spec).columns == ["name", "age", "city"]
     append(spark.createDataFrame([("b", 2, "y")], "name string, age int, city string"), spec)
     assert _rows(read_table(spark, spec)) == [("a", 1, "x"), ("b", 2, "y")]
+
+
+def test_tables_of_a_named_catalog(spark):
+    spec = replace(_spec(spark, partition_by="name"), catalog="spark_catalog")
+    append(spark.createDataFrame([("a", 1)], "name string, age int"), spec)
+    overwrite(spark.createDataFrame([("b", 2)], "name string, age int"), spec)
+    assert _rows(read_table(spark, spec).select("name", "age")) == [("b", 2)]
+
+
+def test_a_migration_follows_the_new_schema_or_changes_nothing(spark, monkeypatch):
+    old = _spec(spark)
+    append(spark.createDataFrame([("a", 1), ("a", 1)], "name string, age int"), old)
+    new = replace(old, schema=T.StructType([T.StructField("age", T.StringType())]))
+    rows = spark.table(old.qualified_name).selectExpr("cast(age as string) age")
+    register = sinks.ensure_table
+
+    def fail(session, spec):
+        if spec == new:
+            raise OSError("no catalog")
+        return register(session, spec)
+
+    monkeypatch.setattr(sinks, "ensure_table", fail)
+    with pytest.raises(OSError):
+        sinks.migrate(rows, old, new)
+    assert _rows(spark.table(old.qualified_name)) == [("a", 1), ("a", 1)]
+    monkeypatch.undo()
+    sinks.migrate(spark.table(old.qualified_name).selectExpr("cast(age as string) age"), old, new)
+    append(spark.createDataFrame([("7",)], "age string"), new)
+    assert _rows(spark.table(new.qualified_name)) == [("1",), ("1",), ("7",)]
+    with pytest.raises(ContractViolation):
+        append(spark.createDataFrame([("a", 1)], "name string, age int"), new)
+
+
+def test_compaction_keeps_rows_and_splits_large_partitions(spark):
+    spec = _spec(spark, partition_by="name")
+    rows = spark.range(4000).selectExpr("if(id % 4 = 0, 'b', 'a') name", "cast(id as int) age")
+    write_path(rows.repartition(20), spec.location, partition_by=("name",))
+    ensure_table(spark, spec)
+    table = lambda: spark.table(spec.qualified_name)
+    files = lambda: {r[0]: r[1] for r in table().groupBy("name").agg(F.count_distinct("_metadata.file_path")).collect()}
+    before = _rows(table())
+    sinks.compact(spark, spec)
+    assert files() == {"a": 1, "b": 1} and _rows(table()) == before
+    # Shares this small would be written together if adaptive execution merged them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.compact(spark, spec, target_bytes=4000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert files()["a"] > 1 and _rows(table()) == before
+
+
+def test_an_undone_run_leaves_enriched_and_gold(spark):
+    from layerflow.jobs.upkeep import undo_run
+
+    enriched = _spec(spark, T.StructType.fromDDL("name string, age int, date string"))
+    gold = replace(_spec(spark, T.StructType.fromDDL("name string, gender string")), name="gold")
+    stamps = ["2026-01-02 00:00:00", "2026-01-02 00:00:00.000", "2026-01-01 00:00:00.5", "2026-13-01 00:00:00", None]
+    append(spark.createDataFrame([(str(i), i, s) for i, s in enumerate(stamps)], "name string, age int, date string"), enriched)
+    for _ in range(2):
+        left = undo_run(spark, enriched, gold, datetime(2026, 1, 2))
+        assert _rows(left) == [(n, "male") for n in "234"]
+    assert _rows(undo_run(spark, enriched, gold)) == [("3", "male"), ("4", "male")]
