@@ -485,6 +485,6 @@ GOLD_NAME_COUNTS_SQL = "SELECT name, count(*) AS n_rows FROM enriched_people GRO
 
 
 def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve raw records into persons: written-name variants, near matches and
-    re-delivered records joined transitively (see :mod:`layerflow.operators.identity`)."""
+    """Resolve raw records into persons by name and age, with rare misspellings and re-delivered
+    records joined to them (see :mod:`layerflow.operators.identity`)."""
     return person_clusters(read_input(spark, folder, "raw_people"))

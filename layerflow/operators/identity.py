@@ -1,18 +1,21 @@
-"""Resolve records into persons: connected components over names, records and match keys.
-
-Two written names belong to the same person when they share a normal form (case,
-spacing, composition), a near-match key, or an upstream record, transitively. Near
-matches are found without comparing names pairwise: each name is linked to its keys —
-its accent-free form and that form with any one character deleted — so two names that
-become equal after deleting at most one character from each meet at a shared key
-(one substitution, insertion, deletion or an adjacent swap apart).
-
-The graph is bipartite (names on one side, keys and records on the other) and holds
-one edge per (name, key) and per (name, record), never one per pair of names, so a
-key or a record shared by very many names costs edges, not pairs. Components come
-from alternating large-star and small-star rounds, which rewire each component into a
-star around its smallest node using only map-side-combined ``min`` aggregates and
-joins (never a node's neighbour list in one place). Each round's edges are
+"""Resolve records into persons by name and age, with rare misspellings led back to their name.
+
+Records belong to the same person when they
+
+* share an upstream record id, or
+* agree on name (apart from case, spacing, composition and accents) and on a plausible age, or
+* agree on surname, age and country, and one's given name is a misspelling of the other's,
+
+transitively. A misspelling is one letter away (replaced, missing or added) from a name that is
+written at least ``MISSPELT`` times as often, and each one is led back to the most frequent such
+name only. Two common names therefore never meet over a rare one between them, and persons don't
+grow as more names fill the space between. Given names of fewer than ``SHORTEST`` letters are
+compared whole only, since most short names are one letter away from another.
+
+Misspellings are found on the distinct names without comparing them in pairs: names that meet at a
+shared pattern differ in one letter. Persons come from alternating large-star and small-star rounds,
+which rewire each component into a star around its smallest node using only map-side-combined
+``min`` aggregates and joins (never a node's neighbour list in one place). Each round's edges are
 checkpointed to cut the plan's lineage.
 """
 
@@ -21,9 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.functions.checks import known_country, plausible_age
 from layerflow.functions.names import norm_name
 from layerflow.storage import cut_lineage
 
+#: A name is taken for a misspelling of one that is so many times as frequent.
+MISSPELT = 10
+#: Given names with fewer letters have no misspellings.
+SHORTEST = 4
+
 
 def strip_marks(col: Column) -> Column:
     """The text with accents and other combining marks removed (via ICU's decomposer)."""
@@ -34,19 +43,38 @@ def strip_marks(col: Column) -> Column:
     return F.regexp_replace(plain, r"\p{M}+", "")
 
 
-def match_keys(base: Column) -> Column:
-    """Near-match keys of an accent-free normalised name (see :func:`strip_marks`):
-    64-bit hashes of the name and of every one-character deletion of it.
+def misspellings(names: DataFrame) -> DataFrame:
+    """``plain, meant`` for the names among ``names (plain, n)`` that are misspelt, by frequency.
 
-    Keys are hashes so a name of length L keeps L+1 numbers rather than L+1 strings of
-    length L; the whole name is always used. Pass a column, not an expression, so the
-    name is not recomputed for every deletion.
+    Two given names one letter apart share a pattern: with the replaced letter blanked out, or the
+    longer one without its extra letter. Patterns are kept as 128-bit digests, so a long name takes
+    memory in proportion to its length.
     """
-    deletions = F.transform(
-        F.sequence(F.lit(1), F.length(base)),
-        lambda i: F.xxhash64(F.concat(F.substring(base, F.lit(1), i - 1), F.substring(base, i + 1, F.length(base)))),
+    parts = names.select(
+        "plain", "n", F.substring_index("plain", " ", -1).alias("surname"),
+        F.regexp_extract("plain", r"(?s)^(.*) [^ ]*\z", 1).alias("given"),
+    ).where(F.length("given") >= SHORTEST)
+
+    def without_letter(mark: str, role: str | None) -> Column:
+        given = F.col("given")
+        return F.transform(F.sequence(F.lit(1), F.length(given)), lambda i: F.struct(
+            F.md5(F.concat(given.substr(F.lit(1), i - 1), F.lit(mark), given.substr(i + 1, F.length(given)))).alias("pattern"),
+            F.lit(role).cast("string").alias("role"),
+        ))
+
+    whole = F.array(F.struct(F.md5("given").alias("pattern"), F.lit("short").alias("role")))
+    patterns = parts.select(
+        "plain", "n", "surname", F.explode(F.concat(whole, without_letter("", "long"), without_letter("\n", None))).alias("p")
+    ).select("plain", "n", "surname", "p.*")
+    # Names with an extra letter meet the one without it, not each other.
+    most = lambda other: F.max(F.when(F.coalesce(F.col("role") != other, F.lit(True)), F.struct("n", "plain")))
+    top = patterns.groupBy("surname", "pattern").agg(most("long").alias("for_long"), most("short").alias("for_short"))
+    met = patterns.join(top, ["surname", "pattern"]).select(
+        "plain", "n", F.when(F.col("role") == "short", F.col("for_short")).otherwise(F.col("for_long")).alias("top")
+    )
+    return met.where(F.col("top.n") >= MISSPELT * F.col("n")).groupBy("plain").agg(F.max("top").alias("top")).select(
+        "plain", F.col("top.plain").alias("meant")
     )
-    return F.array_distinct(F.concat(F.array(F.xxhash64(base)), deletions))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -104,53 +132,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def person_clusters(raw: DataFrame) -> DataFrame:
     """Every raw row with the person it resolves to.
 
-    Output: ``rec_id, batch_id, name, person_id`` (a stable 64-bit id of the
-    component), ``person_name`` (the component's most frequent normalised name) and
-    ``n_names`` (normalised names in the component). Rows whose name is NULL or blank
-    are resolved through their record id alone.
+    Output: ``rec_id, batch_id, name, person_id`` (the smallest record id of the person),
+    ``person_name`` (its most frequent normalised name) and ``n_names`` (its normalised names).
+    Rows without a name or a plausible age are resolved through their record id alone, and rows
+    without a record id have no person.
     """
-    rows = raw.select("rec_id", "batch_id", "name")
-    # Normal forms are computed once per distinct written name; the small tables used
-    # more than once are checkpointed so they are computed once.
-    written = cut_lineage(
-        rows.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("norm", norm_name(F.col("name")))
-        .where(F.col("norm") != "")
-    )
-    per_name = cut_lineage(written.groupBy("norm").agg(F.sum("n_rows").alias("n_rows")))
-    # Key generation costs O(length^2) per name; spread the distinct names over all
-    # cores first (after an aggregation they may sit in very few partitions).
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    name_key = (
-        per_name.repartition(cores, "norm")
-        .select("norm", strip_marks(F.col("norm")).alias("base"))
-        .select(F.concat(F.lit("n:"), "norm").alias("a"), F.explode(match_keys(F.col("base"))).alias("key"))
-        .select("a", F.concat(F.lit("k:"), F.col("key").cast("string")).alias("b"))
-    )
-    record_names = cut_lineage(
-        rows.join(written.select("name", "norm"), "name").select("rec_id", "norm").distinct()
-    )
-    name_record = record_names.select(
-        F.concat(F.lit("n:"), "norm").alias("a"), F.concat(F.lit("r:"), F.col("rec_id").cast("string")).alias("b")
-    )
-    # A key or record reached from a single name links nothing; leave such nodes out.
-    links = cut_lineage(name_key.unionByName(name_record))
-    shared = links.groupBy("b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("b")
-    linked = links.join(shared, "b", "left_semi")
-    names = per_name.select(F.concat(F.lit("n:"), "norm").alias("a"), F.concat(F.lit("n:"), "norm").alias("b"))
-    labels = connected_components(linked.unionByName(names))
-    name_labels = labels.where(F.col("node").startswith("n:")).select(
-        F.substring("node", 3, 1 << 30).alias("norm"), "label"
+    norm = norm_name(F.col("name"))
+    rows = raw.select(
+        "rec_id", "batch_id", "name", F.when(norm != "", norm).alias("norm"),
+        plausible_age(F.col("age")).alias("age"), known_country(F.col("country_code")).alias("country"),
+    ).withColumn("plain", strip_marks(F.col("norm")))
+    known = rows.where(F.col("rec_id").isNotNull() & F.col("plain").isNotNull())
+    meant = misspellings(cut_lineage(known.groupBy("plain").agg(F.count(F.lit(1)).alias("n"))))
+
+    # People by name and age, as the smallest of their record ids.
+    aged = known.where(F.col("age").isNotNull())
+    people = cut_lineage(aged.groupBy("plain", "age").agg(F.min("rec_id").alias("first")))
+    places = aged.where(F.col("country").isNotNull()).select("plain", "age", "country").distinct().join(people, ["plain", "age"])
+    places = cut_lineage(places)
+    corrected = places.join(meant, "plain").select(F.col("meant").alias("plain"), "age", "country", F.col("first").alias("a"))
+    same_place = corrected.join(places, ["plain", "age", "country"]).select("a", F.col("first").alias("b"))
+
+    # A record delivered with different data joins the people it names.
+    named = aged.select("rec_id", "plain", "age").join(people, ["plain", "age"]).select("rec_id", "first").distinct()
+    named = cut_lineage(named)
+    records = named.groupBy("rec_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
+    several = records.where("first < last").select("rec_id", F.col("first").alias("b"))
+    redelivered = named.join(several, "rec_id").select(F.col("first").alias("a"), "b")
+
+    labels = connected_components(same_place.unionByName(redelivered)).withColumnRenamed("node", "first")
+    persons = records.select("rec_id", "first").join(labels, "first", "left").select(
+        "rec_id", F.coalesce("label", "first").alias("person_id")
     )
-    record_labels = record_names.join(name_labels, "norm").groupBy("rec_id").agg(F.min("label").alias("label"))
-    clusters = per_name.join(name_labels, "norm").groupBy("label").agg(
-        F.max_by("norm", F.struct("n_rows", F.col("norm"))).alias("person_name"),
-        F.count(F.lit(1)).alias("n_names"),
+    resolved = cut_lineage(rows.join(persons, "rec_id", "left").select(
+        "rec_id", "batch_id", "name", "norm", F.coalesce("person_id", "rec_id").alias("person_id")
+    ))
+    written = resolved.where(F.col("norm").isNotNull()).groupBy("person_id", "norm").agg(F.count(F.lit(1)).alias("n"))
+    called = written.groupBy("person_id").agg(
+        F.max_by("norm", F.struct("n", "norm")).alias("person_name"), F.count(F.lit(1)).alias("n_names")
     )
-    resolved = rows.join(record_labels, "rec_id", "left").join(clusters, "label", "left")
-    return resolved.select(
-        "rec_id", "batch_id", "name",
-        F.xxhash64(F.coalesce(F.col("label"), F.concat(F.lit("r:"), F.col("rec_id").cast("string")))).alias("person_id"),
-        "person_name",
-        F.coalesce(F.col("n_names"), F.lit(0)).alias("n_names"),
+    return resolved.join(called, "person_id", "left").select(
+        "rec_id", "batch_id", "name", "person_id", "person_name", F.coalesce("n_names", F.lit(0)).alias("n_names")
     )
