@@ -7,8 +7,8 @@ restarted with the same checkpoint neither loses nor repeats input:
 
 * row outputs use Spark's file sink, whose commit log makes them exactly-once;
 * running totals are re-emitted whole each micro-batch (complete mode) into a new
-  folder ``batch=<id>/attempt=<uuid>``; :func:`latest_totals` reads the newest
-  micro-batch, so a replayed micro-batch only adds an identical copy and nothing is
+  folder of their own, which is listed once it is complete; :func:`latest_totals` reads
+  the newest one listed, so a stopped or replayed micro-batch does no harm and nothing is
   ever overwritten or deleted.
 
 ``available_now=True`` processes everything available and stops, which is how a
@@ -97,8 +97,6 @@ _DEDUPE_STATE = T.StructType(
         T.StructField("newest_ns", T.LongType()),
     ]
 )
-# Record ids are spread over this many state buckets.
-DEDUPE_BUCKETS = 256
 
 
 def _first_deliveries(
@@ -110,18 +108,21 @@ def _first_deliveries(
     rows. A record is forgotten once the bucket's newest landing time is two windows
     past its last emitted delivery: any later row lands at most one window before
     the watermark, so it is more than a window after that delivery and is emitted
-    either way. Times are the session's wall-clock nanoseconds, so the session time
-    zone should be UTC.
+    either way. A bucket without new rows is forgotten as a whole at that time. Times are
+    the session's wall-clock nanoseconds, so the session time zone should be UTC.
     """
+    if state.hasTimedOut:
+        state.remove()
+        return
     window_ns = _DEDUPE_WINDOW_MS * 1_000_000
     frames = [f for f in batches if len(f)]
+    if not frames:
+        return
     if state.exists:
         ids, lasts, newest = state.get
         last = dict(zip(ids, lasts))
     else:
         last, newest = {}, None
-    if not frames:
-        return
     rows = pd.concat(frames, ignore_index=True).sort_values(["rec_id", "landed_at", "batch_id"], kind="stable")
     stamps = rows["landed_at"].to_numpy(dtype="datetime64[ns]").astype("int64")
     keep = []
@@ -133,31 +134,35 @@ def _first_deliveries(
     newest = int(stamps.max()) if newest is None else max(newest, int(stamps.max()))
     live = {k: v for k, v in last.items() if v >= newest - 2 * window_ns}
     state.update((list(map(int, live)), list(live.values()), newest))
+    state.setTimeoutTimestamp(max(newest // 1_000_000 + 2 * _DEDUPE_WINDOW_MS, state.getCurrentWatermarkMs() + 1))
     if keep:
         yield rows.iloc[keep][DEDUPED_SCHEMA.names]
 
 
-def dedupe_stream(raw: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def dedupe_stream(
+    raw: DataFrame, output: str, checkpoint: str, available_now: bool = True, buckets: int = 256
+) -> StreamingQuery:
     """Drop re-deliveries of a record within the window after its last emitted delivery.
 
     Rows are grouped by a hash bucket of rec_id, so the Python state function runs once
     per bucket and micro-batch rather than once per record; each bucket's state holds
     only records whose last emitted delivery is recent enough to matter (at most two
-    windows behind the bucket's newest row), so it stays bounded. Rows behind the
-    watermark (landing time minus the window) are dropped by Spark before the state
-    function sees them.
+    windows behind the bucket's newest row), so it stays bounded. At most ``buckets`` tasks
+    work at once, so a large cluster wants several for each of its cores; a checkpoint keeps
+    the number it began with. Event-time timeouts make Spark drop rows behind the watermark
+    (landing time minus the window) before the state function sees them.
     """
     keyed = (
         raw.select(*DEDUPED_SCHEMA.names)
         .withWatermark("landed_at", DEDUPE_WINDOW)
-        .withColumn("bucket", F.pmod(F.xxhash64("rec_id"), F.lit(DEDUPE_BUCKETS)))
+        .withColumn("bucket", F.pmod(F.xxhash64("rec_id"), F.lit(buckets)))
     )
     deduped = keyed.groupBy("bucket").applyInPandasWithState(
         _first_deliveries,
         DEDUPED_SCHEMA,
         _DEDUPE_STATE,
         "append",
-        GroupStateTimeout.NoTimeout,
+        GroupStateTimeout.EventTimeTimeout,
     )
     writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", output)
     return _start(writer.outputMode("append"), available_now)
@@ -165,18 +170,18 @@ def dedupe_stream(raw: DataFrame, output: str, checkpoint: str, available_now: b
 
 def _totals_writer(output: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.parquet(f"{output}/batch={epoch_id}/attempt={uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{output}/totals/{attempt}")
+        done = batch.sparkSession.range(1).select(F.lit(epoch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
+        done.write.mode("append").parquet(f"{output}/complete")
 
     return write
 
 
 def latest_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The running totals of the newest micro-batch written by a totals stream."""
-    written = spark.read.parquet(output)
-    latest = written.select(F.max("batch")).scalar()
-    newest = written.where(F.col("batch") == latest)
-    attempt = newest.select(F.min("attempt")).scalar()
-    return newest.where(F.col("attempt") == attempt).drop("batch", "attempt")
+    """The running totals of the newest micro-batch that a totals stream has written completely."""
+    (attempt,) = spark.read.parquet(f"{output}/complete").agg(F.max_by("attempt", F.struct("batch", "attempt"))).first()
+    return spark.read.parquet(f"{output}/totals/{attempt}")
 
 
 def landing_counts_stream(files: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import types as T
 
-from layerflow.streaming.jobs import DEDUPED_SCHEMA, dedupe_stream, enrich_stream
+from layerflow.streaming.jobs import DEDUPED_SCHEMA, _totals_writer, dedupe_stream, enrich_stream, latest_totals
 
 
 def _brute_force(rows):
@@ -54,6 +54,32 @@ def test_dedupe_stream_boundaries(spark):
     assert got == _brute_force(rows)
 
 
+def test_late_copies_are_dropped(spark):
+    """Deliveries made up for the test; the second run brings copies from behind the watermark."""
+    t0, day = datetime(2026, 1, 5), timedelta(days=1)
+    runs = [
+        [(1, 1, t0, "a", 1), (2, 1, t0 + 60 * day, "b", 2)],
+        [(1, 2, t0 + day, "a", 1), (3, 2, t0 + 2 * day, "c", 3), (2, 2, t0 + 61 * day, "b", 2), (2, 3, t0 + 90 * day, "b", 2)],
+    ]
+    root = tempfile.mkdtemp(prefix="layerflow-stream-test-")
+    source = os.path.join(root, "source")
+    for rows in runs:
+        spark.createDataFrame(rows, DEDUPED_SCHEMA).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(DEDUPED_SCHEMA).parquet(source)
+        dedupe_stream(stream, os.path.join(root, "out"), os.path.join(root, "checkpoint"), buckets=2).awaitTermination()
+    got = spark.read.parquet(os.path.join(root, "out")).select("rec_id", "batch_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 1), (2, 3)]
+
+
+def test_totals_of_a_stopped_write_are_not_read(spark):
+    root = tempfile.mkdtemp(prefix="layerflow-stream-test-")
+    write = _totals_writer(root)
+    write(spark.range(3), 0)
+    write(spark.range(5), 1)
+    spark.range(7).write.parquet(f"{root}/totals/stopped")
+    assert latest_totals(spark, root).count() == 5
+
+
 def test_enrich_stream_stamps_every_row_once(spark):
     root = tempfile.mkdtemp(prefix="layerflow-stream-test-")
     t0 = datetime(2026, 1, 5)
