@@ -1,4 +1,4 @@
-"""URL filters: listed rules first, then combinations of URL tokens mined from labelled URLs.
+"""URL filters: listed rules first, then combinations of URL tokens mined from all URLs.
 
 Frequent combinations are found with Spark's FP-growth. Association rules that end in the label
 ``block`` and pass the support and confidence bounds are kept, and are matched through an
@@ -60,14 +60,13 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(kept))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
+def mine_rules(urls: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
     """Blocking rules ``(tokens, index_token, confidence, support)`` from ``(tokens, blocked)`` rows.
 
-    A rule is kept if at least ``min_support`` of the labelled URLs hold its tokens and are
-    blocked, and at least ``min_confidence`` of the URLs with its tokens are. No labelled rows
-    give no rules.
+    A rule is kept if at least ``min_support`` of the URLs hold its tokens and are blocked, and at
+    least ``min_confidence`` of the URLs with its tokens are. No rows give no rules.
     """
-    baskets = labelled.select(
+    baskets = urls.select(
         F.concat("tokens", F.array(F.when(F.col("blocked"), BLOCKED).otherwise(ALLOWED))).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
@@ -89,8 +88,9 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence:
 def judge_urls(pages: DataFrame, rules=LISTED_RULES, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
     """One row per row of ``pages (page_id, url)`` with its verdict, ``allow`` or ``block``.
 
-    The longest listed rule decides. It also labels the URL for mining, and URLs that no listed
-    rule covers are blocked where a mined rule matches, else allowed. ``rule`` is the listed rule
+    The longest listed rule decides. URLs that none covers are blocked where a mined rule matches,
+    else allowed. Rules are mined from all URLs, and only those that a listed rule blocks count as
+    blocked: tokens that are as usual elsewhere, like a language, make no rule. ``rule`` is the listed rule
     as host and path (null: none), ``mined_tokens`` and ``mined_confidence`` the most confident
     mined match of any URL, the shortest among equals. Other columns of ``pages`` are ignored.
     """
@@ -102,7 +102,7 @@ def judge_urls(pages: DataFrame, rules=LISTED_RULES, min_support: float = 0.005,
         _longest_rule(host, path, rules, lambda r: r[0]).alias("listed"),
         url_tokens(host, path).alias("tokens"),
     )
-    labelled = judged.where(F.col("listed").isNotNull()).select("tokens", (F.col("listed") == "block").alias("blocked"))
+    labelled = judged.select("tokens", F.col("listed").eqNullSafe("block").alias("blocked"))
     mined = stored(mine_rules(labelled, min_support, min_confidence), "url-rules").select(
         F.col("tokens").alias("mined_tokens"), "index_token", F.col("confidence").alias("mined_confidence")
     )

@@ -125,3 +125,13 @@ def test_mined_rules_judge_the_rest(spark):
     rows = {r.page_id: r for r in urls.judge_urls(pages, rules).collect()}
     assert rows[80].verdict == "block" and rows[80].mined_tokens == "host:casino" and rows[80].rule is None
     assert rows[81].verdict == "allow" and rows[81].mined_tokens is None
+
+
+def test_usual_tokens_of_blocked_urls_do_not_block_the_rest(spark):
+    blocked = [f"http://casino.example.net/en/{i}" for i in range(40)]
+    clean = [f"http://{host}/{i}" for i in range(40) for host in ("news.example.org/en", "museum.example.net/de")]
+    pages = spark.createDataFrame(list(enumerate([*blocked, *clean, "http://casino.example.org/en/1"])), "page_id long, url string")
+    rows = {r.page_id: r for r in urls.judge_urls(pages, (("block", "casino.example.net", "/"),)).collect()}
+    assert all(rows[i].verdict == "block" for i in range(40))
+    assert all(rows[i].verdict == "allow" and rows[i].mined_tokens is None for i in range(40, 120))
+    assert rows[120].verdict == "block" and rows[120].mined_tokens == "host:casino"
