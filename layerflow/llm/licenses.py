@@ -1,16 +1,18 @@
-"""Licence notices: lines and whole texts compared with templates by their word pairs.
+"""Licence notices: passages, lines and whole texts compared with templates by their word pairs.
 
 Two texts are as alike as the Dice coefficient of their bags of neighbouring words says. It cannot
 reach the threshold unless the bags' sizes are close, so a line is only compared with templates of
-such a size, and most lines of prose with none.
+such a size. Notices that share a line with other words, or run over several, are found by windows
+of each template's size. Windows start and end at word pairs of the template, which most prose lacks.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -47,12 +49,12 @@ def dice(a: Counter, b: Counter) -> float:
 
 
 class Templates:
-    """Templates by the number of their word pairs."""
+    """Templates by the number of their word pairs, and by the pairs themselves."""
 
     def __init__(self, notices=NOTICES, threshold: float = THRESHOLD) -> None:
         self._threshold = threshold
         bags = [(name, Counter(pairwise(words(text)))) for name, text in notices]
-        bags = [(name, bag) for name, bag in bags if bag]
+        self._bags = bags = [(name, bag) for name, bag in bags if bag]
         reach = (2 - threshold) / threshold
         largest = max((bag.total() for _, bag in bags), default=0)
         #: By a text's number of pairs, the templates that can reach the threshold.
@@ -61,28 +63,86 @@ class Templates:
             for n in range(1, int(largest * reach + 1e-9) + 1)
             if (near := [(name, bag) for name, bag in bags if max(n, bag.total()) <= reach * min(n, bag.total()) + 1e-9])
         }
-
-    def match(self, found: list[str]) -> tuple[float, str] | None:
-        """Dice coefficient and name of the template most like the words, if it reaches the threshold."""
+        #: So many pairs of each template a window must hold at least.
+        self._least = [bag.total() / reach - 1e-9 for _, bag in bags]
+        self._holders = defaultdict(list)
+        for place, (_, bag) in enumerate(bags):
+            for pair in bag:
+                self._holders[pair].append(place)
+
+    def _closest(self, found: list[str]) -> tuple[float, str, int] | None:
         near = self._near.get(len(found) - 1)
         if not near:
             return None
         own = Counter(pairwise(found))
-        alike = ((dice(own, bag), name) for name, bag in near)
+        alike = ((dice(own, bag), name, bag.total()) for name, bag in near)
         return max((x for x in alike if x[0] >= self._threshold), default=None)
 
+    def match(self, found: list[str]) -> tuple[float, str] | None:
+        """Dice coefficient and name of the template most like the words, if it reaches the threshold."""
+        closest = self._closest(found)
+        return closest and closest[:2]
+
+    def _windows(self, pairs: list[tuple[str, str]], hits: list[int]) -> Iterator[tuple[int, int, float, str, int]]:
+        """``(first pair, end, dice, name, template's size)`` of each window that reaches the threshold."""
+        held = defaultdict(list)
+        for at in hits:
+            for place in self._holders[pairs[at]]:
+                held[place].append(at)
+        for place, found in held.items():
+            if len(found) < self._least[place]:
+                continue
+            name, bag = self._bags[place]
+            size, inside, shared, end = bag.total(), Counter(), 0, 0
+            for start in found:
+                while end < len(found) and found[end] < start + size:
+                    pair = pairs[found[end]]
+                    inside[pair] += 1
+                    shared += inside[pair] <= bag[pair]
+                    end += 1
+                last = found[end - 1] + 1
+                score = 2 * shared / (last - start + size)
+                if score >= self._threshold:
+                    yield start, last, score, name, size
+                pair = pairs[start]
+                shared -= inside[pair] <= bag[pair]
+                inside[pair] -= 1
+
     def find(self, text: str) -> list[tuple[str, int, float]]:
-        """``(name, line, dice)`` of each notice; one that takes up all lines together is on line 0."""
+        """``(name, line, dice)`` of each notice, by the line it starts on; one that takes up all lines is on line 0.
+
+        Of notices that overlap, the one whose shared pairs outnumber the others most is kept.
+        """
         lines = [words(x) for x in text.split("\n")]
-        whole = [(0, [x for line in lines for x in line])] if len(lines) > 1 else []
-        return [(m[1], i, m[0]) for i, x in [*whole, *enumerate(lines, 1)] if (m := self.match(x))]
+        every = [x for line in lines for x in line]
+        pairs = list(pairwise(every))
+        hits = [i for i, pair in enumerate(pairs) if pair in self._holders]
+        if not hits:
+            return []
+        starts = [0, *accumulate(map(len, lines))]
+        spans = [(0, 0, every)] if len(lines) > 1 else []
+        spans += [(i, start, line) for i, (start, line) in enumerate(zip(starts, lines), 1)]
+        found = []
+        for line, start, own in spans:
+            at = bisect_left(hits, start)
+            if at < len(hits) and hits[at] < start + len(own) - 1 and (m := self._closest(own)):
+                found.append((start, start + len(own) - 1, *m, line))
+        found += [(*x, bisect_right(starts, x[0])) for x in self._windows(pairs, hits)]
+        # Shared pairs less those that only one side has; among equals the whole text or line comes first.
+        found.sort(key=lambda x: (x[1] - x[0] + x[4]) * (1.5 * x[2] - 1), reverse=True)
+        kept: list[tuple[int, int, float, str, int, int]] = []
+        for x in found:
+            at = bisect_left(kept, x[:2])
+            if (at == 0 or kept[at - 1][1] <= x[0]) and (at == len(kept) or x[1] <= kept[at][0]):
+                kept.insert(at, x)
+        return [(name, line, score) for *_, score, name, _, line in kept]
 
 
 def scan_licenses(docs: DataFrame, notices=NOTICES, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, license, dice, n_notices, notices`` for every row of ``docs (doc_id, text)``.
 
-    ``license`` is the most alike template's (ties: the last by name), null where no line or whole
-    text reaches ``threshold``; ``notices`` lists all as ``name:line``. A null text has none. Other
+    ``license`` is the most alike template's (ties: the last by name), null where no passage
+    reaches ``threshold``; ``notices`` lists all as ``name:line``. A null text has none. Other
     columns are ignored.
     """
     templates = Templates(notices, threshold)

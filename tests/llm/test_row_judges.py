@@ -99,6 +99,16 @@ def test_license_rows(spark):
     assert rows[3] == rows[4] == (None, None, 0, "")
 
 
+def test_license_notices_among_other_words():
+    find = licenses.Templates().find
+    assert find("Copyright 2020 Jane Doe. Released under the MIT License.") == [("MIT", 1, 1.0)]
+    wrapped = "Some tool.\nThis software is distributed\nunder the terms of the\nMIT license. It has no\nwarranty at all, and more words follow here."
+    assert find(wrapped) == [("MIT", 2, 1.0)]
+    both = "Text: licensed under CC BY 4.0. Code: released under the MIT License. Enjoy."
+    assert [x[0] for x in find(both)] == ["CC-BY-4.0", "MIT"]
+    assert find("The licence of the work is under the table, and the version of it is not known.") == []
+
+
 URLS = {
     "http://A.com/x": ("a.com", "/x", "com/", "allow"),
     "http://m.example.com/en/1?q=/": ("m.example.com", "/en/1", "example.com/en/", "block"),
