@@ -109,6 +109,27 @@ def test_license_notices_among_other_words():
     assert find("The licence of the work is under the table, and the version of it is not known.") == []
 
 
+HEADERS = {
+    "GPL-2.0-or-later": """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.""",
+    "LGPL-2.1-or-later": """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.",
+    "BSD-3-Clause": "// SPDX-License-Identifier: BSD-3-Clause",
+}
+
+
+def test_whole_licenses_and_headers_inside_documents():
+    templates = licenses.Templates()
+    for name, text in [*licenses.TEXTS.items(), *HEADERS.items()]:
+        found = templates.find(f"A tool for tables.\nCopyright (c) 2020 Jane Doe\n\n{text}\n\nimport os\nprint(os.name)")
+        assert [x[0] for x in found] == [name] and 4 <= found[0][1] <= 6
+
+
 URLS = {
     "http://A.com/x": ("a.com", "/x", "com/", "allow"),
     "http://m.example.com/en/1?q=/": ("m.example.com", "/en/1", "example.com/en/", "block"),
