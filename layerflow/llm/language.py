@@ -2,8 +2,8 @@
 
 A text is a vector of hashed three-byte sequences of its lower-cased letters, weighted by
 TF-IDF and scaled to length one. Each language has a few centroids, found by clustering a bounded
-sample of its labelled texts. The centroid with the largest cosine gives the language, and a text
-further from it than the sample's own texts are is marked as rejected.
+sample of its labelled texts. The centroid with the largest cosine gives the language. A text much
+further from it than the language's own texts of its length are is marked as rejected.
 """
 
 from __future__ import annotations
@@ -21,8 +21,13 @@ FEATURES = 1 << 13
 #: At most so many labelled texts of each language are learned from, chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 300
 CENTROIDS = 3
-#: A text is rejected below this share of the smallest cosine between its centroid and the language's sample.
-REJECT_BELOW = 0.3
+#: A text is rejected below this share of the cosine that all but ``FAR`` of the language's texts of its length reach.
+REJECT_BELOW = 0.5
+FAR = 0.05
+#: Short texts are further from any centroid, so lengths are told apart, by powers of two of the features held.
+LENGTHS = FEATURES.bit_length()
+#: Lengths with fewer texts also take the next shorter ones. Where these are too few as well, nothing is rejected.
+TEXTS_PER_LENGTH = 30
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -45,7 +50,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids of unit length, the language of each, and the cosine below which it rejects."""
+    """Centroids of unit length, the language of each, and the cosines below which it rejects, by length."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -56,16 +61,37 @@ class LanguageModel:
         """Language, cosine from 0 to 1, and whether the text is too far from what was learned."""
         if not text or not self.languages or not _LETTER.search(text):
             return UNKNOWN, 0.0, True
-        cosines = self.centroids @ _unit(features(text) * self.idf)
+        held = features(text)
+        cosines = self.centroids @ _unit(held * self.idf)
         best = int(np.argmax(cosines))
         score = float(min(1.0, max(0.0, cosines[best])))
-        return self.languages[best], score, score < self.least[best]
+        return self.languages[best], score, bool(score < self.least[best, _length(np.count_nonzero(held))])
+
+
+def _length(held: int) -> int:
+    return max(int(held).bit_length() - 1, 0)
+
+
+def _bounds(cosines: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """The least cosine of each length, from those of a language's texts to their nearest centroids.
+
+    It is 0 for lengths at which too few texts are known to tell.
+    """
+    order = np.argsort(held, kind="stable")
+    cosines, lengths = cosines[order], np.array([_length(x) for x in held[order]])
+    least = np.zeros(LENGTHS)
+    for length in range(LENGTHS):
+        start, end = np.searchsorted(lengths, [length, length + 1])
+        near = cosines[max(0, min(start, end - TEXTS_PER_LENGTH)):end]
+        if len(near) >= TEXTS_PER_LENGTH:
+            least[length] = REJECT_BELOW * np.quantile(near, FAR)
+    return least
 
 
 def _cluster(rows: np.ndarray, count: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means; each further seed is the row furthest from the seeds before it.
 
-    Returns the centroids and the smallest cosine between each and any row.
+    Returns the centroids and the cosine between each row and its nearest one.
     """
     seeds = [_unit(rows.mean(axis=0))]
     while len(seeds) < min(count, len(rows)):
@@ -76,7 +102,7 @@ def _cluster(rows: np.ndarray, count: int, rounds: int = 10) -> tuple[np.ndarray
         centroids = np.array([_unit(rows[nearest == i].mean(axis=0)) if (nearest == i).any() else c for i, c in enumerate(centroids)])
     nearest = np.argmax(rows @ centroids.T, axis=1)
     used = np.unique(nearest)
-    return centroids[used], (rows @ centroids[used].T).min(axis=0)
+    return centroids[used], (rows @ centroids[used].T).max(axis=1)
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -113,14 +139,14 @@ def fit(labelled: DataFrame) -> LanguageModel:
     labels = np.array([x["lang"] for x in found], dtype=object)
     idf = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
     rows = _unit(rows * idf)
-    languages, centroids, least = [], [np.zeros((0, FEATURES), np.float32)], [np.zeros(0)]
+    languages, centroids, least = [], [np.zeros((0, FEATURES), np.float32)], [np.zeros((0, LENGTHS))]
     for language in sorted(set(labels)):
         own = rows[(labels == language) & (rows.any(axis=1))]
         if len(own):
-            places, bounds = _cluster(own, CENTROIDS)
+            places, cosines = _cluster(own, CENTROIDS)
             languages += [language] * len(places)
             centroids.append(places.astype(np.float32))
-            least.append(bounds * REJECT_BELOW)
+            least += [_bounds(cosines, np.count_nonzero(own, axis=1))[None]] * len(places)
     return LanguageModel(idf, np.concatenate(centroids), languages, np.concatenate(least))
 
 

@@ -28,6 +28,17 @@ def test_language_of_held_out_texts(spark):
     assert not any(found[i].rejected for i, *_ in rows if i % 4 == 0)
 
 
+def test_texts_in_a_language_not_learned_are_rejected(spark):
+    pick = random.Random(4)
+    syllables = {**SYLLABLES, "xd": "wop zek vyg quj hib pax"}
+    known = [(i, invented(pick, syllables[x], 1 if i % 10 == 0 else pick.randint(5, 80)), x) for i in range(600) for x in [list(SYLLABLES)[i % 3]]]
+    other = [(i, invented(pick, syllables["xd"], pick.randint(20, 80)) + " kalo", "xd") for i in range(1000, 1050)]
+    docs = spark.createDataFrame([*known, *other], "doc_id long, text string, lang string")
+    model = language.fit(docs.where("lang != 'xd' and doc_id % 4 > 0"))
+    rejected = {r.doc_id for r in language.identify(docs.where("lang = 'xd' or doc_id % 4 = 0"), model).collect() if r.rejected}
+    assert rejected == {i for i, *_ in other}
+
+
 @pytest.mark.parametrize("text", [None, "", "  \n", "12 345 -- !"])
 def test_texts_without_letters_have_no_language(spark, text):
     docs = spark.createDataFrame([(1, "abc def", "xa")], "doc_id long, text string, lang string")
