@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.llm.shared import in_slices
 from layerflow.llm.shingles import shingle_hashes, word_hashes
 
 WORDS = 5
@@ -97,7 +98,11 @@ class Benchmark:
         best: dict[int, float] = {}
         for item_size, shared in hits.items():
             size = min(item_size, len(hashes))
-            starts = np.unique(np.clip(np.array(shared)[:, None] - np.arange(size), 0, len(hashes) - size))
+            # Windows that hold a shared place start in a range before it; ranges are added up by their ends.
+            last = np.minimum(shared, len(hashes) - size)
+            first = np.maximum(np.array(shared) - size + 1, 0)
+            open_ranges = np.bincount(first, minlength=len(hashes) + 1) - np.bincount(last + 1, minlength=len(hashes) + 1)
+            starts = np.flatnonzero(np.cumsum(open_ranges))
             # Bags this similar share more than this part of their shingles.
             held = np.searchsorted(shared, starts + size) - np.searchsorted(shared, starts)
             for start in starts[held >= SIMILARITY / (1 + SIMILARITY) * size].tolist():
@@ -133,7 +138,7 @@ def _add_leaks(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(benchmark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, alike = [], []
             for text, item_ids, similarity in zip(*(batch.column(c).to_pylist() for c in ("text", "item_ids", "similarity"))):
                 found = sent.value.leaks(text or "")

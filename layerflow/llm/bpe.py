@@ -4,7 +4,11 @@ The automaton reads tokens. It starts with one arc per byte, and each merge ``u
 order, adds a gadget: ``v`` may no longer follow ``u``, and a new arc ``uv`` enters where ``u``
 entered and leaves where ``v`` leaves. Exactly one path then spells each word, and its labels are
 the word's tokens. Gadgets share what they copy: an arc's right to follow another is read off the
-gadgets that the two were made of, once, and kept in the transition table.
+gadgets that the two were made of.
+
+To read letters without ever stepping back, the automaton is made deterministic: a state holds all
+tokens that may have begun, and each transition names the one that ends with its letter. States are
+built when a text first reaches them, and are then only looked up.
 """
 
 from __future__ import annotations
@@ -20,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from layerflow.llm.shared import Recent, in_slices
-from layerflow.llm.tokenizer_files import TokenizerFile, special_strings, splits_before_spaces
+from layerflow.llm.tokenizer_files import WORD_BORDER, TokenizerFile, special_strings, splits_before_spaces
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+#: The automaton keeps so many states; beyond that it builds them anew.
+STATES = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,8 +63,9 @@ class MergeAutomaton:
             u, v = vocabulary[left], vocabulary[right]
             self.gadgets[u, v] = place
             self.made_at[token], self.parts[token] = place, (u, v)
-        self.table = Recent(lambda pair: self._may_follow(*pair), 500_000)
         self.spelled = Recent(self._spells_itself)
+        self.states: dict[tuple, dict] = {}  # by the tokens begun; a state maps letters to transitions
+        self.start: dict = {"": [(None, self.arcs)]}
 
     def _may_follow(self, u: int, v: int, until: float = float("inf")) -> bool:
         """Whether no merge before ``until`` joins the end of token ``u`` to the start of token ``v``.
@@ -84,38 +91,42 @@ class MergeAutomaton:
         u, v = self.parts[token]
         return self.spelled[u] and self.spelled[v] and self._may_follow(u, v, self.made_at[token])
 
-    def _arcs_from(self, word: str, at: int) -> list[tuple[int, int]]:
-        """``(end, token)`` of the arcs that spell what comes next in ``word``, shortest first."""
-        node, found = self.arcs, []
-        for end in range(at, len(word)):
-            node = node.get(word[end])
+    def _step(self, state: dict, letter: str) -> tuple[dict, int]:
+        """Builds the transition from ``state`` with ``letter``: the next state, and the token that ends.
+
+        One path spells each prefix of a word, so exactly one token ends with every letter.
+        """
+        ended, begun = None, []
+        for before, node in state[""]:
+            node = node.get(letter)
             if node is None:
-                break
-            if "" in node:
-                found.append((end + 1, node[""]))
-        return found
+                continue
+            token = node.get("")
+            if token is not None and ended is None and self.spelled[token] and (before is None or self._may_follow(before, token)):
+                ended = token
+            if len(node) > (token is not None):
+                begun.append((before, node))
+        if ended is None:
+            raise ValueError(f"the vocabulary cannot spell {letter!r}")
+        begun.append((ended, self.arcs))
+        if len(self.states) >= STATES:  # start anew; states in use stay until nothing refers to them
+            self.states.clear()
+            self.start = {"": self.start[""]}
+        name = tuple((before, id(node)) for before, node in begun)
+        state[letter] = self.states.setdefault(name, {"": begun}), ended
+        return state[letter]
 
     def encode(self, word: str) -> list[int]:
-        """The labels along the only path that spells ``word``.
-
-        Longer arcs are tried first. A place that has been left without reaching the end is not
-        entered again, since only one path leads there.
-        """
-        path, untried, at, left = [], [self._arcs_from(word, 0)], 0, set()
-        while at < len(word):
-            if untried[-1]:
-                end, token = untried[-1].pop()
-                if end not in left and self.spelled[token] and (not path or self.table[path[-1], token]):
-                    path.append(token)
-                    at = end
-                    untried.append(self._arcs_from(word, at))
-            elif path:
-                left.add(at)
-                untried.pop()
-                at -= self.length[path.pop()]
-            else:
-                raise ValueError(f"the vocabulary cannot spell {word[:50]!r}")
-        return path
+        """The word's tokens: transitions name the last token of each prefix, and are read from the end."""
+        state, last = self.start, []
+        for letter in word:
+            state, token = state.get(letter) or self._step(state, letter)
+            last.append(token)
+        path, at = [], len(word)
+        while at:
+            path.append(last[at - 1])
+            at -= self.length[path[-1]]
+        return path[::-1]
 
 
 class ByteBpe:
@@ -160,9 +171,7 @@ class ByteBpe:
         return self._piece(" " + text)
 
     def _plain(self, text: str) -> str:
-        if "  " in text or text.endswith(" "):
-            return self._piece(text)
-        first, *rest = text.split(" ")
+        first, *rest = WORD_BORDER.split(text)
         ids = ",".join(map(self._after_space.__getitem__, rest))
         return ",".join(filter(None, (self._piece(first), ids)))
 

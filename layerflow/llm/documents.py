@@ -22,7 +22,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.shared import rows_with_ids, stored
+from layerflow.llm.shared import in_slices, rows_with_ids, stored
 from layerflow.llm.shingles import distinct, mix, shingle_hashes, word_hashes
 from layerflow.operators.identity import connected_components
 
@@ -80,7 +80,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, n_shingles, digest, bands, sketch``; the last three are null for empty sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, digests, bands, sketches = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, size)
@@ -133,7 +133,7 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``doc_id, shingles``: the full set of each document in ``ids (doc_id)``, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingle_set(x, size).view(np.int64) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
@@ -145,7 +145,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets share ``percent`` of their union at least, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             alike = []
             for a, b in zip(batch.column("set_a"), batch.column("set_b")):
                 both = np.sort(np.concatenate([a.values.to_numpy(), b.values.to_numpy()]))

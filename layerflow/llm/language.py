@@ -8,7 +8,6 @@ further from it than the language's own texts of its length are is marked as rej
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerflow.llm.shared import in_slices
+
 FEATURES = 1 << 13
 #: At most so many labelled texts of each language are learned from, chosen by a hash of their ids.
 SAMPLE_PER_LANGUAGE = 300
@@ -30,7 +31,6 @@ LENGTHS = FEATURES.bit_length()
 TEXTS_PER_LENGTH = 30
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Letters of any language keep their bytes; all other ASCII characters become one separator.
 _FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -59,7 +59,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine from 0 to 1, and whether the text is too far from what was learned."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         held = features(text)
         cosines = self.centroids @ _unit(held * self.idf)
@@ -118,7 +118,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     )
 
     def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [features(x) for x in batch.column("text").to_pylist()]
             held = [np.flatnonzero(x) for x in rows]
             yield pa.RecordBatch.from_arrays(
@@ -159,7 +159,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [sent.value.predict(x) for x in batch.column("text").to_pylist()]
             columns = list(zip(*found)) if found else [[], [], []]
             kinds = (pa.string(), pa.float64(), pa.bool_())

@@ -123,19 +123,49 @@ def _join_spans(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple
     return ids[new], starts[new], ends[last] - shift[new]
 
 
+def _without_single_passages(data: bytes, is_start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of those passages whose hash another one shares, their starts in it, and where each byte came from.
+
+    Sorting decides which of them are equal, so it does no harm that a few single ones stay.
+    """
+    starts = np.flatnonzero(is_start)
+    hashes = string_hashes(data, length)[starts]
+    ordered = np.sort(hashes)
+    seen = np.zeros(1 << 24, bool)
+    seen[ordered[1:][ordered[1:] == ordered[:-1]] & np.uint64(len(seen) - 1)] = True
+    starts = starts[seen[hashes & np.uint64(len(seen) - 1)]]
+    covered = np.zeros(len(data) + 1, np.int32)
+    covered[starts] += 1
+    covered[starts + length] -= 1  # no two passages end alike
+    covered = np.cumsum(covered[:-1]) > 0
+    # The byte after each run becomes a border, so that no passage reaches from one run to the next.
+    after = np.flatnonzero(covered[:-1] & ~covered[1:]) + 1
+    text = np.frombuffer(data, np.uint8).copy()
+    text[after] = BORDER[0]
+    covered[after] = True
+    places = np.flatnonzero(covered)
+    is_start = np.zeros(len(data), bool)
+    is_start[starts] = True
+    return text[places], is_start[places], places
+
+
 def covered_spans(stretches: list[tuple[bytes, int, int]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(doc_ids, starts, stops)`` of what repeats a passage of a stretch of a smaller doc_id.
 
     ``stretches`` holds ``(content, doc_id, start)``, each of ``length`` bytes at least.
     """
-    text = np.frombuffer(b"".join(content + BORDER for content, _, _ in stretches), np.uint8)
+    data = b"".join(content + BORDER for content, _, _ in stretches)
     lengths = np.array([len(content) + 1 for content, _, _ in stretches])
     ids, starts = (np.array(x, np.int64) for x in list(zip(*stretches))[1:])
     begins = np.cumsum(lengths) - lengths
-    is_start = np.zeros(len(text) + 1, np.int8)
+    is_start = np.zeros(len(data) + 1, np.int8)
     is_start[begins] += 1
     is_start[begins + lengths - length] -= 1
-    order, new = equal_groups(text, np.cumsum(is_start[:-1], dtype=np.int8) > 0, length)
+    text, is_start, places = _without_single_passages(data, np.cumsum(is_start[:-1], dtype=np.int8) > 0, length)
+    if not len(text):
+        return (np.zeros(0, np.int64),) * 3
+    order, new = equal_groups(text, is_start, length)
+    order = places[order]
     owner = np.searchsorted(begins, order, side="right") - 1
     least = np.minimum.reduceat(ids[owner], np.flatnonzero(new))[np.cumsum(new) - 1]
     repeated = least < ids[owner]

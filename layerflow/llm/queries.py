@@ -10,10 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerflow.llm import benchmarks, bpe, documents, language, licenses, passages, secrets, tokens, urls, vectors
+from layerflow.llm import (
+    benchmarks, bpe, byte_ranks, documents, infilling, language, licenses, passages, resampling, secrets, tokens, urls, vectors,
+)
+from layerflow.llm.shared import stored
 from layerflow.storage import scratch_dir
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 512
 
 
@@ -87,3 +90,18 @@ def near_copies_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 50 bytes that earlier documents hold."""
     return passages.remove_repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 % of the documents drawn to resemble the benchmark's texts, among all with their weights."""
+    return resampling.draw_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a training example, half of them with the middle moved to the end."""
+    return infilling.fill_in_middle(stored(infilling.pack_texts(_table(spark, folder, "documents")), "text-frames"))
+
+
+def ranked_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document by a file of ranks, and the bytes they decode to, as digests."""
+    return byte_ranks.encode_by_ranks(_table(spark, folder, "documents"), _tokenizer(RANKS))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerflow.llm.shared import in_slices
+
 #: (kind, pattern, group to measure, its least length), in the order in which equal starts are listed.
 PATTERNS = (
     ("assign", re.compile(
@@ -145,7 +147,7 @@ def learn_formats(docs: DataFrame) -> FormatAutomaton:
     """Learns from ``SAMPLE`` distinct values that the fixed patterns find anywhere in ``docs (text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             values = {v for x in batch.column("text").to_pylist() if x for v in base_values(x) if len(v) <= 200}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(values), pa.string())], ["value"])
 
@@ -155,12 +157,14 @@ def learn_formats(docs: DataFrame) -> FormatAutomaton:
 
 def all_spans(text: str, formats: FormatAutomaton) -> list[Span]:
     """The fixed patterns' spans, and learned ones that overlap none of them, by start."""
-    base = base_spans(text)
-    learned = [
-        (LEARNED, m.start(), m.end())
-        for m in CANDIDATE.finditer(text)
-        if not any(s < m.end() and m.start() < e for _, s, e in base) and formats.accepts(m[0])
-    ]
+    base, learned = base_spans(text), []
+    at = covered = 0  # fixed spans passed so far, and where the furthest of them ends
+    for m in CANDIDATE.finditer(text):
+        while at < len(base) and base[at][1] < m.end():
+            covered = max(covered, base[at][2])
+            at += 1
+        if covered <= m.start() and formats.accepts(m[0]):
+            learned.append((LEARNED, m.start(), m.end()))
     return sorted(base + learned, key=lambda x: x[1]) if learned else base
 
 
@@ -184,7 +188,7 @@ def find_secrets(docs: DataFrame, formats: FormatAutomaton) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         join = lambda spans: ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 spans = all_spans(text or "", sent.value)
@@ -208,7 +212,7 @@ def remove_secrets(docs: DataFrame, formats: FormatAutomaton) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(formats)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [x and redact(x, all_spans(x, sent.value)) for x in batch.column("text").to_pylist()]
             place = batch.schema.get_field_index("text")
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))

@@ -6,8 +6,14 @@ import functools
 import hashlib
 import json
 import os
+import re
 from dataclasses import dataclass
 
+#: A space after something other than white space always begins a word. Within white space none need begin.
+WORD_BORDER = re.compile(r"(?<=\S) ")
+#: Changes when texts are cut differently, so that counts stored before are not used again.
+CUTTING = 2
+
 
 @dataclass(frozen=True)
 class TokenizerFile:
@@ -26,11 +32,11 @@ class TokenizerFile:
 
     @property
     def version(self) -> str:
-        """Digest of everything that decides how a text is cut: the file and the library's release."""
+        """Digest of everything that decides how a text is cut: the file, the library's release and our cuts."""
         import importlib.metadata as metadata
 
         library = "tokenizers" if self.kind == "json" else "sentencepiece"
-        return hashlib.sha256(f"{library} {metadata.version(library)} ".encode() + self.content).hexdigest()
+        return hashlib.sha256(f"{library} {metadata.version(library)} {CUTTING} ".encode() + self.content).hexdigest()
 
 
 @functools.lru_cache(maxsize=4)
@@ -57,7 +63,7 @@ def special_strings(file: TokenizerFile) -> list[str]:
 def splits_before_spaces(file: TokenizerFile) -> bool:
     """Whether a .json tokenizer cuts texts into words that may begin, but never end, with a space.
 
-    Then a text may also be cut before any single space that follows another character.
+    Then a text may also be cut at every :data:`WORD_BORDER`.
     """
     config = json.loads(file.content)
     words = config["pre_tokenizer"] or {}

@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.shared import Recent
-from layerflow.llm.tokenizer_files import TokenizerFile, open_tokenizer, special_strings, splits_before_spaces
+from layerflow.llm.shared import Recent, in_slices
+from layerflow.llm.tokenizer_files import (
+    WORD_BORDER, TokenizerFile, open_tokenizer, special_strings, splits_before_spaces,
+)
 
 CACHE_SCHEMA = "text_digest string, tokenizer_version string, n_tokens long"
 
@@ -40,10 +42,10 @@ class TokenCounter:
         return self._whole(" " + text)
 
     def count(self, text: str) -> int:
-        """Words cut off at single spaces recur, so most of their counts are known already."""
-        if not self._by_word or "  " in text or text.endswith(" ") or any(x in text for x in self._special):
+        """Words cut off at spaces recur, so most of their counts are known already."""
+        if not self._by_word or any(x in text for x in self._special):
             return self._whole(text)
-        first, *words = text.split(" ")
+        first, *words = WORD_BORDER.split(text)
         return self._whole(first) + sum(map(self._words.__getitem__, words))
 
 
@@ -75,7 +77,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(sent.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             counts = [counter.count(x) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("text_digest"), pa.array([version] * len(counts), pa.string()), pa.array(counts, pa.int64())],

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting against the tokenizers' own libraries."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -35,6 +36,23 @@ def test_bpe_matches_the_library():
         assert ours.decode(ours.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_short_mix_of_letters_and_white_space():
+    file = TokenizerFile.read(PATH)
+    ours, counter, library = bpe.ByteBpe(file), tokens.TokenCounter(file), open_tokenizer(file)
+    mixes = ["".join(x) for size in range(1, 6) for x in itertools.product("a. \u00a0\t\n\x1c", repeat=size)]
+    for text, found in zip(mixes, library.encode_batch(mixes, add_special_tokens=False)):
+        assert ours.encode(text) == ",".join(map(str, found.ids)), repr(text)
+        assert counter.count(text) == len(found.ids), repr(text)
+
+
+def test_states_that_are_built_anew_change_nothing(monkeypatch):
+    monkeypatch.setattr(bpe, "STATES", 20)
+    file = TokenizerFile.read(PATH)
+    ours, library = bpe.ByteBpe(file), open_tokenizer(file)
+    for text in texts()[:300]:
+        assert ours.encode(text) == ",".join(map(str, library.encode(text, add_special_tokens=False).ids)), text[:60]
+
+
 def test_bpe_over_rows(spark):
     docs = spark.createDataFrame([(1, "the <|endoftext|> end", 9), (2, None, 9), (3, "", 9)], "doc_id long, text string, n_tokens int")
     rows = {r.doc_id: r for r in bpe.encode_and_decode(docs, PATH, with_ids=True).collect()}
