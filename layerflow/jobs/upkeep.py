@@ -1,4 +1,4 @@
-"""Upkeep of stored layer tables: take back a run, and turn text stamps into timestamps."""
+"""Upkeep of stored layer tables: take back a run, erase a person, and turn text stamps into timestamps."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.functions.names import norm_name
 from layerflow.functions.stamps import format_run_time, parse_stamp_utc
 from layerflow.operators.transforms import add_constants, project
 from layerflow.plans.layers import DEFAULT_GENDER
-from layerflow.sinks import migrate, overwrite
+from layerflow.sinks import migrate, overwrite, remove_rows
 from layerflow.tables import TableSpec
 
 STAMPED_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("date", T.TimestampType())])
@@ -23,7 +24,8 @@ def undo_run(spark: SparkSession, enriched: TableSpec, gold: TableSpec, run_time
 
     ``run_time`` (naive times are UTC) defaults to the latest valid stamp. It matches every spelling
     of the instant; rows with other or invalid stamps stay. Each table is replaced as a whole or not
-    at all, and running an undo of the same time again completes one that was stopped.
+    at all. Gold comes first, so the run stays the latest one in ``enriched`` until all is done, and
+    running an undo again completes one that was stopped.
     """
     rows = spark.table(enriched.qualified_name)
     micros = F.unix_micros(parse_stamp_utc(F.col("date")))
@@ -32,12 +34,30 @@ def undo_run(spark: SparkSession, enriched: TableSpec, gold: TableSpec, run_time
     else:
         text = datetime.fromisoformat(format_run_time(run_time)).replace(tzinfo=timezone.utc)
         undone = (text - datetime(1970, 1, 1, tzinfo=timezone.utc)) // datetime.resolution
-    overwrite(rows.where(~micros.eqNullSafe(F.lit(undone)) | micros.isNull()), enriched)
-    names = project(spark.table(enriched.qualified_name), ["name"]).where(F.col("name").isNotNull())
+    remaining = rows.where(~micros.eqNullSafe(F.lit(undone)) | micros.isNull())
+    names = project(remaining, ["name"]).where(F.col("name").isNotNull())
     overwrite(add_constants(names, {"gender": DEFAULT_GENDER}), gold)
+    overwrite(remaining, enriched)
     return spark.table(gold.qualified_name)
 
 
+def erase_person(spark: SparkSession, tables: list[TableSpec], name: str) -> DataFrame:
+    """Take every row of a person out of ``tables``, each of which has a ``name`` column.
+
+    Rows match if their names differ from ``name`` in case, spacing or Unicode form at most. Returns
+    ``table_name, n_erased, n_kept, old_files``. The last names the folder with the files that still
+    hold the person, for the owner of the storage to delete; it is NULL where nothing was erased.
+    """
+    wanted = norm_name(F.lit(name))
+    if not spark.range(1).select(wanted).first()[0]:
+        raise ValueError("a name is needed to erase a person")
+    found = []
+    for spec in tables:
+        n_erased, old_files = remove_rows(spark, spec, norm_name(F.col("name")) == wanted)
+        found.append((spec.name, n_erased, spark.table(spec.qualified_name).count(), old_files))
+    return spark.createDataFrame(found, "table_name string, n_erased long, n_kept long, old_files string")
+
+
 def stamps_to_timestamps(spark: SparkSession, enriched: TableSpec, quarantine: TableSpec) -> TableSpec:
     """Rewrite ``enriched (name, age, date as text)`` as ``name, date`` with real timestamps.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,8 @@ from layerflow.contracts import (
     refuse_incompatible,
 )
 from layerflow.sources.formats import text_format_options
-from layerflow.tables import TableSpec, ensure_table, forget, quote_ident, table_schema
+from layerflow.storage import file_system, files_below, move, moved_under
+from layerflow.tables import TableSpec, ensure_table, forget, quote_ident, sql_string, table_schema
 
 MODES = ("append", "overwrite", "errorifexists", "ignore")
 
@@ -103,6 +104,35 @@ def overwrite(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
     _see_new_files(spark, spec)
 
 
+def overwrite_partitions(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
+    """Replace the partitions that ``df`` has rows for; all others keep their files.
+
+    The batch is checked as for an append and written in full before any partition is replaced.
+    Partitions are replaced one by one, so after a process that died the batch is written again.
+    """
+    if not spec.partition_by:
+        raise ValueError(f"table {spec.name} has no partitions")
+    rows = _prepare(df, spec, evolve=evolve)
+    _save(rows, spec, lambda out: _write_files(out, spec, spec.location, mode="overwrite", partitionOverwriteMode="dynamic"))
+    _see_new_files(df.sparkSession, spec)
+
+
+def replace_partition(df: DataFrame, spec: TableSpec, value: str) -> None:
+    """Make ``df``, which lacks the partition column, all that the partition ``value`` of the table holds.
+
+    Unlike :func:`overwrite_partitions` this also empties the partition if ``df`` has no rows.
+    """
+    (column,) = spec.partition_by
+    rows = _prepare(df.withColumn(column, F.lit(value)), spec, evolve=False).drop(column)
+    part = f"{quote_ident(column)} = {sql_string(value)}"
+    try:
+        df.sparkSession.sql(f"INSERT OVERWRITE TABLE {spec.qualified_name} PARTITION ({part}) SELECT * FROM {{rows}}", rows=rows)
+    except Exception as exc:
+        if is_null_guard_error(exc):
+            raise ContractViolation("null_in_required", spec.required_columns) from None
+        raise
+
+
 def migrate(df: DataFrame, old: TableSpec, new: TableSpec) -> None:
     """Give a stored table the schema of ``new`` and the rows ``df``, converted from the old ones.
 
@@ -157,15 +187,54 @@ def compact(spark: SparkSession, spec: TableSpec, target_bytes: int = 128 << 20)
     _see_new_files(spark, spec)
 
 
+def remove_rows(spark: SparkSession, spec: TableSpec, unwanted: Column) -> tuple[int, str | None]:
+    """Take the rows for which ``unwanted`` is true out of a table; only files that hold some are rewritten.
+
+    Rows for which it is NULL stay. The other rows of those files are written in full beside the table
+    before any file is exchanged, and a failure puts all files back. Returns the number of removed
+    rows, and the folder inside the table's that keeps the old files, which queries do not see. It is
+    for the owner of the storage to clear; None if no row was removed.
+    """
+    ensure_table(spark, spec)
+    spark.catalog.refreshTable(spec.qualified_name)
+    table, path = spark.table(spec.qualified_name), F.col("_metadata.file_path")
+    held = table.where(unwanted).groupBy(path.alias("file")).count().collect()  # one row a file
+    if not held:
+        return 0, None
+    run = uuid.uuid4().hex[:16]
+    staged = f"{spec.location.rstrip('/')}.staged-{run}"
+    kept = table.where(path.isin([x["file"] for x in held]) & ~F.coalesce(unwanted, F.lit(False)))
+    _write_files(kept, spec, staged)
+
+    files, location = file_system(spark, spec.location)
+    location, new_rows = files.makeQualified(location), files.makeQualified(file_system(spark, staged)[1])
+    old = location.suffix(f"/_replaced-{run}")
+    as_path = lambda uri: spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    moves = [(x, moved_under(x, location, old)) for x in (as_path(x["file"]) for x in held)]
+    moves += [(x, moved_under(x, new_rows, location, f"{run}-")) for x in files_below(files, new_rows)]
+    done = []
+    try:
+        for source, target in moves:
+            move(files, source, target)
+            done.append((source, target))
+    except Exception:
+        for source, target in reversed(done):
+            move(files, target, source)
+        raise
+    files.delete(new_rows, True)  # now without rows; as long as it is there, the exchange counts as stopped
+    _see_new_files(spark, spec)
+    return sum(x["count"] for x in held), old.toString()
+
+
 def _beside(spec: TableSpec) -> tuple[str, str]:
     """New folders beside the table's, for rows being written and for those they replace."""
     location, run = spec.location.rstrip("/"), uuid.uuid4().hex[:16]
     return f"{location}.staged-{run}", f"{location}.replaced-{run}"
 
 
-def _write_files(rows: DataFrame, spec: TableSpec, path: str) -> None:
-    options = text_format_options(spec.format) | dict(spec.options)
-    rows.write.format(spec.format).options(**options).partitionBy(*spec.partition_by).save(path)
+def _write_files(rows: DataFrame, spec: TableSpec, path: str, mode: str = "errorifexists", **more: str) -> None:
+    options = text_format_options(spec.format) | dict(spec.options) | more
+    rows.write.format(spec.format).mode(mode).options(**options).partitionBy(*spec.partition_by).save(path)
 
 
 def _see_new_files(spark: SparkSession, spec: TableSpec) -> None:
@@ -175,16 +244,14 @@ def _see_new_files(spark: SparkSession, spec: TableSpec) -> None:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.rename(path(source), path(target)):
-        raise OSError(f"cannot rename {source} to {target}")
+    files, path = file_system(spark, source)
+    move(files, path, file_system(spark, target)[1])
 
 
 def _exchange(spark: SparkSession, location: str, staged: str, replaced: str) -> None:
     """Put ``staged`` in the place of ``location``, whose files move to ``replaced``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    held = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    files, path = file_system(spark, location)
+    held = files.exists(path)
     if held:
         _rename(spark, location, replaced)
     try:
@@ -245,8 +312,11 @@ def write_path(
 __all__ = [
     "append",
     "overwrite",
+    "overwrite_partitions",
+    "replace_partition",
     "migrate",
     "compact",
+    "remove_rows",
     "write",
     "write_path",
     "has_rows",

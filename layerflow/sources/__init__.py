@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from layerflow.sources.formats import text_format_options
+from layerflow.storage import stopped_exchange
 from layerflow.tables import TableSpec, stored_schema, table_exists
 
 __all__ = ["read_path", "read_table", "read_input", "read_landing", "text_format_options"]
@@ -28,8 +31,12 @@ def read_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     """Read a declared table by name when registered, else at its declared location.
 
     Reading by name sees the table's current schema, including columns added since
-    the declaration, and gives 0 rows for a table that has no files yet.
+    the declaration, and gives 0 rows for a table that has no files yet. Of a table whose
+    overwrite was stopped half-way, the old rows are read; the next write puts them back.
     """
+    replaced = stopped_exchange(spark, spec.location)
+    if replaced:
+        return read_path(spark, replaced, stored_schema(spark, replace(spec, location=replaced)), spec.format, **dict(spec.options))
     if table_exists(spark, spec):
         return spark.table(spec.qualified_name)
     return read_path(spark, spec.location, stored_schema(spark, spec), spec.format, **dict(spec.options))

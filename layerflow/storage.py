@@ -35,6 +35,74 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/layerflow/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def file_system(spark: SparkSession, location: str):
+    """``(files, path)``: the client of the file system that holds ``location``, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location.rstrip("/"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def move(files, source, target) -> None:
+    """Rename a file or folder, whose new place must be free; most file systems would else move it inside."""
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(source, target):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+def files_below(files, folder) -> list:
+    """Paths of all data files in a folder and its subfolders; names with a leading ``_`` or ``.`` are none."""
+    found, listed = [], files.listFiles(folder, True) if files.exists(folder) else None
+    while listed is not None and listed.hasNext():
+        path = listed.next().getPath()
+        if path.getName()[0] not in "_.":
+            found.append(path)
+    return found
+
+
+def moved_under(path, folder, target, prefix: str = ""):
+    """Where a file below ``folder`` lies if that is ``target``; ``prefix`` goes before its name."""
+    inside = folder.toUri().getPath()
+    relative = path.getParent().toUri().getPath()[len(inside):].strip("/")
+    new = target.suffix(f"/{relative}") if relative else target
+    return new.suffix(f"/{prefix}{path.getName()}")
+
+
+def stopped_exchange(spark: SparkSession, location: str) -> str | None:
+    """The folder with a table's rows, if an overwrite died after taking it away and before the new one came.
+
+    An overwrite renames the table's folder to ``<location>.replaced-<id>`` and then the new one,
+    ``<location>.staged-<id>``, to its place. If both are there and the table has no folder, it was stopped.
+    """
+    files, path = file_system(spark, location)
+    if files.exists(path) or not files.exists(path.getParent()):
+        return None
+    beside = {x.getPath().getName() for x in files.listStatus(path.getParent())}
+    for run in (x.removeprefix(f"{path.getName()}.staged-") for x in beside):
+        if {f"{path.getName()}.staged-{run}", f"{path.getName()}.replaced-{run}"} <= beside:
+            return f"{location.rstrip('/')}.replaced-{run}"
+    return None
+
+
+def finish_stopped_exchange(spark: SparkSession, location: str) -> None:
+    """Give a table back the rows that it had before an exchange of folders or of files was stopped.
+
+    Only for the table's single writer: a running exchange looks just like a stopped one.
+    """
+    files, path = file_system(spark, location)
+    replaced = stopped_exchange(spark, location)
+    if replaced:
+        move(files, file_system(spark, replaced)[1], path)
+    if not files.exists(path):
+        return
+    staged = f"{path.getName()}.staged-"
+    for run in (x.getPath().getName()[len(staged):] for x in files.listStatus(path.getParent()) if x.getPath().getName().startswith(staged)):
+        old = path.suffix(f"/_replaced-{run}")
+        if files.exists(old):
+            for new in [x for x in files_below(files, path) if x.getName().startswith(f"{run}-")]:
+                move(files, new, moved_under(new, path, path.suffix(f".returned-{run}")))
+            for file in files_below(files, old):
+                move(files, file, moved_under(file, old, path))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a plan that starts from the stored copy.
 

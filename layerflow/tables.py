@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from layerflow.storage import finish_stopped_exchange
+
 # Formats this library can write as catalog tables. ``delta`` is added at runtime when
 # its connector is on the classpath; ``binaryFile`` is a read-only file listing.
 WRITABLE_FORMATS = ("parquet", "json", "csv", "orc")
@@ -170,6 +172,7 @@ def ensure_table(spark: SparkSession, spec: TableSpec, *, merge_file_schemas: bo
         raise FormatNotWritable(f"no writer for format {spec.format!r} of table {spec.name}")
     if spec.location is None:
         raise ValueError(f"table {spec.name} has no location")
+    finish_stopped_exchange(spark, spec.location)
     # A layer's database lives beside its tables: the folder holding the first one.
     ensure_database(spark, spec.qualified_database, spec.location.rstrip("/").rsplit("/", 1)[0])
     if table_exists(spark, spec):
@@ -226,10 +229,11 @@ def provision(spark: SparkSession, specs: Iterable[TableSpec]) -> list[tuple[Tab
     or ``refused`` (no writer for the declared format in this session). Running it
     again is a no-op. Table names are case-insensitive in the catalog, so specs that
     differ only in case name one table; the spec whose name is already in the
-    catalog's lower-case form defines it, whatever the listing order.
+    catalog's lower-case form defines it, or else the first by code point, whatever the
+    listing order.
     """
     specs = list(specs)
-    order = sorted(range(len(specs)), key=lambda i: specs[i].name != specs[i].name.lower())
+    order = sorted(range(len(specs)), key=lambda i: (specs[i].name != specs[i].name.lower(), specs[i].name))
     status: dict[int, str] = {}
     for i in order:
         try:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from layerflow.jobs import landing, runs
 from layerflow.operators.landing import bad_records, good_records, parse_landing
 from layerflow.sources import read_input
+from layerflow.tables import forget
 
 _INSTANT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$")
 _WHOLE = re.compile(r"^[+-]?[0-9]+$")
@@ -219,6 +220,8 @@ def test_resume_load_is_restartable(spark, sf0001, tmp_path):
     )
     append(good_records(parse_landing(runs.pending_files(files, history))).withColumn("load_id", F.lit(stopped).cast("bigint")), raw)
     assert finished_rows(spark, raw, ledger).count() == 0
+    for spec in (ledger, raw):
+        forget(spark, spec)  # as in a new session; registering the tables again finds all partitions
     first = resume_load(spark, files, ledger, raw, quarantine, load_id=2)
     expected = good_records(parse_landing(runs.pending_files(files, history))).count()
     assert first.count() == expected

@@ -71,6 +71,12 @@ def test_norm_name_laws(spark):
     assert got[5] == got[6] == "" and got[7] is None
 
 
+@pytest.mark.parametrize("spellings", ["STRASSE Straße STRA\u1e9eE", "ΝΙΚΟΣ Νικος νικοσ", "\u0130 i\u0307", "ﬁn FIN", "\u01f0 J\u030c"])
+def test_norm_name_removes_case_that_has_no_single_letter(spark, spellings):
+    names = spark.createDataFrame([(n,) for n in spellings.split()], "name string")
+    assert names.select(norm_name(F.col("name"))).distinct().count() == 1
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("aBcÉé \t  Σσ")), max_size=8), min_size=1, max_size=6))
 def test_norm_name_ignores_case_spacing_and_composition(spark, words):

@@ -177,6 +177,13 @@ def test_provision_is_repeatable_and_refuses_missing_formats(spark):
     assert table_exists(spark, specs[0])
 
 
+def test_without_a_lower_case_name_the_first_by_code_point_defines_the_table(spark):
+    root, db = scratch_dir(spark, "test-provision"), f"t_{uuid.uuid4().hex[:8]}"
+    specs = [TableSpec(n, T.StructType.fromDDL(f"{n[:2]}_column int"), "parquet", f"{root}/{n}", db) for n in ("pEOPLE", "People", "PeoplE")]
+    assert [status for _, status in provision(spark, specs)] == ["exists", "exists", "created"]
+    assert spark.table(specs[0].qualified_name).columns == ["Pe_column"]
+
+
 def test_read_table_falls_back_to_path(spark):
     spec = _spec(spark)
     write_path(spark.createDataFrame([("a", 1)], "name string, age int"), spec.location)
@@ -264,6 +271,113 @@ def test_overwrite_that_cannot_take_its_place_keeps_rows(spark, monkeypatch):
     assert _rows(spark.table(spec.qualified_name)) == [("a", 1)]
 
 
+class Killed(BaseException):
+    """Stands for the end of the process: no code handles it."""
+
+
+def _dies_at(monkeypatch, module, name, call):
+    """Lets ``module.name`` run ``call`` times and then end the process."""
+    run, left = getattr(module, name), [call]
+
+    def stopping(*args):
+        if not left[0]:
+            raise Killed
+        left[0] -= 1
+        return run(*args)
+
+    monkeypatch.setattr(module, name, stopping)
+
+
+@pytest.mark.parametrize("partition_by", [(), ("name",)])
+def test_a_table_outlives_an_overwrite_killed_between_its_renames(spark, monkeypatch, partition_by):
+    schema = T.StructType([PEOPLE["age"], PEOPLE["name"]]) if partition_by else PEOPLE
+    spec = _spec(spark, schema, partition_by=partition_by)
+    one, two = (spark.createDataFrame([r], "name string, age int") for r in (("a", 1), ("b", 2)))
+    overwrite(two, spec)
+    overwrite(one, spec)  # leaves replaced rows beside the table, which are not to come back
+    with monkeypatch.context() as patch:
+        _dies_at(patch, sinks, "_rename", 1)
+        with pytest.raises(Killed):
+            overwrite(two, spec)
+    read = lambda: _rows(read_table(spark, spec).select("name", "age"))
+    assert read() == [("a", 1)]
+    append(two, spec)
+    assert read() == [("a", 1), ("b", 2)]
+
+
+def test_overwritten_partitions_leave_the_others_alone(spark):
+    schema = T.StructType([T.StructField("n", T.IntegerType(), False), T.StructField("code", T.StringType())])
+    spec, rows = _spec(spark, schema, partition_by="code"), lambda *x: spark.createDataFrame(x, "n int, code string")
+    append(rows((1, "a"), (2, "b"), (3, None)), spec)
+    files = lambda: {r[0]: r[1] for r in spark.table(spec.qualified_name).select("code", "_metadata.file_path").collect()}
+    before = files()
+    sinks.overwrite_partitions(rows((4, "b"), (5, "c")), spec)
+    assert _rows(spark.table(spec.qualified_name)) == [(1, "a"), (3, None), (4, "b"), (5, "c")]
+    assert files()["a"] == before["a"] and files()[None] == before[None]
+    with pytest.raises(ContractViolation):
+        sinks.overwrite_partitions(rows((None, "a")), spec)
+    sinks.replace_partition(rows().select("n"), spec, "a")
+    assert _rows(spark.table(spec.qualified_name)) == [(3, None), (4, "b"), (5, "c")]
+    with pytest.raises(ValueError, match="no partitions"):
+        sinks.overwrite_partitions(rows((1, "a")), replace(spec, partition_by=()))
+
+
+@pytest.mark.parametrize("partition_by", [(), ("code",)])
+def test_removed_rows_rewrite_only_their_files(spark, monkeypatch, partition_by):
+    """Made-up people in a file each; the codes need escapes in a folder's name."""
+    schema = T.StructType.fromDDL("name string, age int, code string")
+    spec = _spec(spark, schema, partition_by=partition_by)
+    people = [("Ada", 1, "x y"), (None, 2, "a/b=%"), ("Bob", 3, "a/b=%"), ("Bob", 3, "a/b=%"), ("Cleo", 4, None), ("Bob", 5, "only")]
+    for part in (people[:1], people[1:4], people[4:5], people[5:]):
+        append(spark.createDataFrame(part, schema).coalesce(1), spec)
+    read = lambda: sorted(map(tuple, spark.table(spec.qualified_name).select("name", "age", "code").collect()), key=str)
+    places = lambda: {r[0]: r[1] for r in spark.table(spec.qualified_name).select("age", "_metadata.file_path").collect()}
+    everyone, before = read(), places()
+    for call in range(4):  # fails at each move, and is killed at each
+        with monkeypatch.context() as patch:
+            move, left = sinks.move, [call]
+
+            def failing(*args):
+                left[0] -= 1
+                if left[0] == -1:
+                    raise OSError("storage is away")
+                move(*args)
+
+            patch.setattr(sinks, "move", failing)
+            if call < 3:
+                with pytest.raises(OSError, match="away"):
+                    sinks.remove_rows(spark, spec, F.col("name") == "Bob")
+                spark.catalog.refreshTable(spec.qualified_name)
+                assert read() == everyone
+        if call < 3:
+            with monkeypatch.context() as patch:
+                _dies_at(patch, sinks, "move", call)
+                with pytest.raises(Killed):
+                    sinks.remove_rows(spark, spec, F.col("name") == "Bob")
+            ensure_table(spark, spec)
+            spark.catalog.refreshTable(spec.qualified_name)
+            assert read() == everyone
+    removed, old = sinks.remove_rows(spark, spec, F.col("name") == "Bob")
+    assert removed == 3 and read() == [x for x in everyone if x[0] != "Bob"]
+    assert places()[1] == before[1] and places()[4] == before[4] and places()[2] != before[2]
+    assert {r[0] for r in spark.read.option("recursiveFileLookup", "true").parquet(old).select("name").collect()} == {"Bob", None}
+    assert sinks.remove_rows(spark, spec, F.col("name") == "Bob") == (0, None)
+
+
+def test_an_erased_person_is_gone_from_every_table(spark):
+    from layerflow.jobs.upkeep import erase_person
+
+    tables = [replace(_spec(spark, T.StructType.fromDDL("name string")), name=n) for n in ("first", "second", "third")]
+    names = [["Zoë  Groß", "ZOE\u0308 GROSS ", "Zoë Groß-Ames", None, "", "Bob"], ["Bob", "Bob"], []]
+    for spec, held in zip(tables, names):
+        append(spark.createDataFrame([(x,) for x in held], "name string"), spec)
+    for erased in (2, 0):
+        found = [tuple(r)[:3] for r in erase_person(spark, tables, "zoë groß").collect()]
+        assert found == [("first", erased, 4), ("second", 0, 2), ("third", 0, 0)]
+    with pytest.raises(ValueError):
+        erase_person(spark, tables, " ")
+
+
 def test_overwrite_of_a_partitioned_table_drops_old_partitions(spark):
     schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("code", T.StringType())])
     spec = _spec(spark, schema, partition_by="code")
@@ -331,7 +445,8 @@ def test_compaction_keeps_rows_and_splits_large_partitions(spark):
     assert files()["a"] > 1 and _rows(table()) == before
 
 
-def test_an_undone_run_leaves_enriched_and_gold(spark):
+def test_an_undone_run_leaves_enriched_and_gold(spark, monkeypatch):
+    from layerflow.jobs import upkeep
     from layerflow.jobs.upkeep import undo_run
 
     enriched = _spec(spark, T.StructType.fromDDL("name string, age int, date string"))
@@ -341,4 +456,9 @@ def test_an_undone_run_leaves_enriched_and_gold(spark):
     for _ in range(2):
         left = undo_run(spark, enriched, gold, datetime(2026, 1, 2))
         assert _rows(left) == [(n, "male") for n in "234"]
+    with monkeypatch.context() as patch:  # killed between the two tables
+        _dies_at(patch, upkeep, "overwrite", 1)
+        with pytest.raises(Killed):
+            undo_run(spark, enriched, gold)
     assert _rows(undo_run(spark, enriched, gold)) == [("3", "male"), ("4", "male")]
+    assert _rows(spark.table(enriched.qualified_name).select("name")) == [("3",), ("4",)]
