@@ -14,6 +14,7 @@ built when a text first reaches them, and are then only looked up.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import json
 import re
@@ -28,7 +29,9 @@ from layerflow.llm.tokenizer_files import WORD_BORDER, TokenizerFile, special_st
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: The automaton keeps so many states; beyond that it builds them anew.
-STATES = 100_000
+STATES = 50_000
+#: And so many words, with what they encode to.
+WORDS = 120_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -109,13 +112,17 @@ class MergeAutomaton:
         if ended is None:
             raise ValueError(f"the vocabulary cannot spell {letter!r}")
         begun.append((ended, self.arcs))
-        if len(self.states) >= STATES:  # start anew; states in use stay until nothing refers to them
-            self.states.clear()
-            self.start = {"": self.start[""]}
+        if len(self.states) >= STATES:
+            self.forget()
         name = tuple((before, id(node)) for before, node in begun)
         state[letter] = self.states.setdefault(name, {"": begun}), ended
         return state[letter]
 
+    def forget(self) -> None:
+        """Starts anew; states in use stay until nothing refers to them."""
+        self.states.clear()
+        self.start = {"": self.start[""]}
+
     def encode(self, word: str) -> list[int]:
         """The word's tokens: transitions name the last token of each prefix, and are read from the end."""
         state, last = self.start, []
@@ -149,8 +156,8 @@ class ByteBpe:
         self.labels |= {i: text.encode() for text, i in self.special.items()}
         self._split = ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str
         self._as_letters = {b: letter for letter, b in letters.items()}
-        self._words = Recent(lambda word: ",".join(map(str, self.automaton.encode(word))))
-        self._after_space = Recent(self._encode_after_space)
+        self._words = Recent(self._spell, WORDS)
+        self._after_space = Recent(self._encode_after_space, WORDS)
 
     def encode(self, text: str) -> str:
         """Decimal ids joined by commas."""
@@ -159,13 +166,23 @@ class ByteBpe:
             return ",".join(filter(None, parts))
         return self._plain(text)
 
+    def forget(self) -> None:
+        """Gives back the memory of everything that texts have added; the vocabulary stays."""
+        for values in (self._words, self._after_space, self.automaton.spelled):
+            values.forget()
+        self.automaton.forget()
+        gc.collect()  # states refer to each other
+
+    def _spell(self, word: str) -> str:
+        return ",".join(map(str, self.automaton.encode(word)))
+
     def _piece(self, text: str) -> str:
         return ",".join(self._words[word] for word, _ in self._split(text))
 
     def _encode_after_space(self, text: str) -> str:
         """Ids of a space and ``text``. Letters form one word, and a mark after them another."""
         if text.isalpha():
-            return self._words[(" " + text).encode().decode("latin-1").translate(self._as_letters)]
+            return self._spell((" " + text).encode().decode("latin-1").translate(self._as_letters))
         if text[-1:] in (".", ",") and text[:-1].isalpha():
             return f"{self._after_space[text[:-1]]},{self._words[text[-1]]}"
         return self._piece(" " + text)
@@ -210,6 +227,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, with_ids: bool = Fal
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["ids", "decoded"] if with_ids else [])],
             )
+        bpe.forget()
 
     schema = SCHEMA + (", ids array<int>, decoded string" if with_ids else "")
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, schema)

@@ -87,6 +87,10 @@ class RankedBpe:
         spelled = word.encode().decode("latin-1").translate(self._letters)
         return self._unmerged.get(spelled) or tuple(self._model.encode(spelled))
 
+    def forget(self) -> None:
+        """Gives back the memory of the words that texts have added."""
+        self._words.forget()
+
     def encode(self, text: str) -> Iterator[list[int]]:
         """The text's ids in order, in runs; none for an empty text."""
         words = map(itemgetter(0), self._split.finditer(text))
@@ -132,6 +136,7 @@ def encode_by_ranks(docs: DataFrame, ranks_path: str, pattern: str = PATTERN, wi
                 [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][: len(kinds) + 1],
             )
+        bpe.forget()
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + (", ids array<int>" if with_ids else "")
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, schema)

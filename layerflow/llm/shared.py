@@ -75,6 +75,11 @@ class Recent(dict):
         super().__init__()
         self._compute, self._limit, self._old = compute, limit, {}
 
+    def forget(self) -> None:
+        """Lets go of all values, for a worker that may be idle or do other work from now on."""
+        self.clear()
+        self._old = {}
+
     def __missing__(self, key):
         value = self._old.get(key)
         if value is None:
