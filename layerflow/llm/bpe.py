@@ -14,7 +14,6 @@ built when a text first reaches them, and are then only looked up.
 from __future__ import annotations
 
 import functools
-import gc
 import hashlib
 import json
 import re
@@ -50,12 +49,21 @@ class MergeAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]) -> None:
         self.length = {number: len(token) for token, number in vocabulary.items()}
-        self.arcs: dict = {}  # nested by letter; a token's id is under the empty string
+        # Tokens by their letters: each node has the nodes after it, and the token that ends there. Node 0 begins all.
+        self.after: list[dict[str, int]] = [{}]
+        self.ends: list[int | None] = [None]
+        leaf: dict[str, int] = {}  # most nodes have none after them and share this
         for token, number in vocabulary.items():
-            node = self.arcs
+            node = 0
             for letter in token:
-                node = node.setdefault(letter, {})
-            node[""] = number
+                if letter not in self.after[node]:
+                    if self.after[node] is leaf:
+                        self.after[node] = {}
+                    self.after[node][letter] = len(self.after)
+                    self.after.append(leaf)
+                    self.ends.append(None)
+                node = self.after[node][letter]
+            self.ends[node] = number
         self.gadgets: dict[tuple[int, int], int] = {}  # (u, v) -> the merge's place in the order
         self.made_at = dict.fromkeys(vocabulary.values(), -1)
         self.parts: dict[int, tuple[int, int]] = {}
@@ -67,8 +75,9 @@ class MergeAutomaton:
             self.gadgets[u, v] = place
             self.made_at[token], self.parts[token] = place, (u, v)
         self.spelled = Recent(self._spells_itself)
-        self.states: dict[tuple, dict] = {}  # by the tokens begun; a state maps letters to transitions
-        self.start: dict = {"": [(None, self.arcs)]}
+        # A state maps letters to transitions. Under "" are the tokens begun, each as the token before it and its node.
+        self.states: dict[tuple, dict] = {}
+        self.start: dict = {"": (None, 0)}
 
     def _may_follow(self, u: int, v: int, until: float = float("inf")) -> bool:
         """Whether no merge before ``until`` joins the end of token ``u`` to the start of token ``v``.
@@ -99,27 +108,33 @@ class MergeAutomaton:
 
         One path spells each prefix of a word, so exactly one token ends with every letter.
         """
-        ended, begun = None, []
-        for before, node in state[""]:
-            node = node.get(letter)
+        ended, begun, known = None, [], iter(state[""])
+        for before, node in zip(known, known):
+            node = self.after[node].get(letter)
             if node is None:
                 continue
-            token = node.get("")
+            token = self.ends[node]
             if token is not None and ended is None and self.spelled[token] and (before is None or self._may_follow(before, token)):
                 ended = token
-            if len(node) > (token is not None):
-                begun.append((before, node))
+            if self.after[node]:
+                begun += before, node
         if ended is None:
             raise ValueError(f"the vocabulary cannot spell {letter!r}")
-        begun.append((ended, self.arcs))
         if len(self.states) >= STATES:
             self.forget()
-        name = tuple((before, id(node)) for before, node in begun)
-        state[letter] = self.states.setdefault(name, {"": begun}), ended
+        name = (*begun, ended, 0)
+        found = self.states.get(name)
+        if found is None:
+            found = self.states[name] = {"": name}
+        state[letter] = found, ended
         return state[letter]
 
     def forget(self) -> None:
-        """Starts anew; states in use stay until nothing refers to them."""
+        """Starts anew. States refer to each other, so their transitions are taken out to free them."""
+        for state in self.states.values():
+            begun = state[""]
+            state.clear()
+            state[""] = begun
         self.states.clear()
         self.start = {"": self.start[""]}
 
@@ -171,7 +186,6 @@ class ByteBpe:
         for values in (self._words, self._after_space, self.automaton.spelled):
             values.forget()
         self.automaton.forget()
-        gc.collect()  # states refer to each other
 
     def _spell(self, word: str) -> str:
         return ",".join(map(str, self.automaton.encode(word)))
