@@ -11,16 +11,16 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from layerflow.jobs import session_tz, workspace
+from layerflow.jobs import RAW_PEOPLE_SCHEMA, session_tz, workspace
 from layerflow.jobs.landing import landing_tables
 from layerflow.operators.landing import bad_records, good_records, parse_landing
 from layerflow.operators.transforms import add_constants, project, stamp
 from layerflow.plans.layers import DEFAULT_GENDER, LayerSet
-from layerflow.sinks import append, replace_partition
+from layerflow.sinks import append, overwrite_partitions, replace_partition
 from layerflow.sources import read_input
 from layerflow.tables import TableSpec, ensure_table
 
@@ -94,13 +94,16 @@ def refresh(spark: SparkSession, files: DataFrame, lake: RefreshedLake, name: st
     return True
 
 
+def _utc_date(spark: SparkSession, column: str) -> Column:
+    return F.convert_timezone(F.lit(session_tz(spark)), F.lit("UTC"), F.col(column).cast("timestamp_ntz")).cast("date")
+
+
 def refresh_by_month(spark: SparkSession, files: DataFrame, lake: RefreshedLake) -> DataFrame:
     """One refresh for each UTC month in which files were modified, in order; finished ones are left out.
 
     Returns ``month, n_files, n_loaded, n_quarantined, gold_rows`` of every finished refresh.
     """
-    utc = F.convert_timezone(F.lit(session_tz(spark)), F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz"))
-    month = F.trunc(utc.cast("date"), "month").cast("string")
+    month = F.trunc(_utc_date(spark, "modified_at"), "month").cast("string")
     for (name,) in files.select(month.alias("month")).distinct().orderBy("month").collect():
         refresh(spark, files.where(month == name), lake, name)
     return spark.table(lake.commits.qualified_name).select(
@@ -112,3 +115,65 @@ def incremental_lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """An empty lake filled month by month from the landing files, with what each refresh loaded."""
     root, suffix = workspace(spark, "refresh")
     return refresh_by_month(spark, read_input(spark, folder, "landing_files"), RefreshedLake.under(root, suffix))
+
+
+DAY = T.StructField("day", T.DateType())
+
+
+@dataclass(frozen=True)
+class DailyRecords:
+    """``records``, partitioned by the day they were recorded, and ``replaced``, the days that each refresh touched."""
+
+    records: TableSpec
+    replaced: TableSpec
+
+    @staticmethod
+    def under(root: str, database_suffix: str = "") -> DailyRecords:
+        database = f"raw_layer{database_suffix}"
+        schema = T.StructType([*RAW_PEOPLE_SCHEMA.fields, DAY])
+        return DailyRecords(
+            TableSpec("people_by_day", schema, "parquet", f"{root}/raw/people_by_day", database, "day"),
+            TableSpec("replaced_days", T.StructType([DAY, REFRESH]), "parquet", f"{root}/raw/replaced_days", database, "refresh"),
+        )
+
+
+def merge_late_records(spark: SparkSession, landed: DataFrame, tables: DailyRecords, name: str) -> None:
+    """Merge newly ``landed`` records into the days they were recorded; all other days keep their files.
+
+    A day keeps the record of each ``rec_id`` that landed last. Records without a recording time are
+    left out. All days are replaced or none, and a refresh may be run again under its ``name``.
+    """
+    for spec in (tables.records, tables.replaced):
+        ensure_table(spark, spec)
+    new = landed.withColumn("day", _utc_date(spark, "recorded_at")).where("day IS NOT NULL").select(*tables.records.columns)
+    days = [x["day"] for x in new.select("day").distinct().collect()]  # so that only their partitions are read
+    if not days:
+        return
+    both = new.unionByName(spark.table(tables.records.qualified_name).where(F.col("day").isin(days)))
+    others = [c for c in both.columns if c not in ("day", "rec_id", "landed_at")]
+    latest = both.groupBy("day", "rec_id").agg(F.max(F.struct("landed_at", *others)).alias("latest"))
+    overwrite_partitions(latest.select("day", "rec_id", "latest.*"), tables.records)
+    replace_partition(spark.createDataFrame([(x,) for x in days], T.StructType([DAY])), tables.replaced, name)
+
+
+def refresh_late_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw layer by recording day, kept current month by month while records land late.
+
+    Returns ``day, n_records, last_landed, n_refreshes``, the last being how often a day was replaced.
+    """
+    tables = DailyRecords.under(*workspace(spark, "late-days"))
+    raw = read_input(spark, folder, "raw_people")
+    month = F.trunc(_utc_date(spark, "landed_at"), "month").cast("string")
+    for (name,) in raw.where("landed_at IS NOT NULL").select(month.alias("month")).distinct().orderBy("month").collect():
+        merge_late_records(spark, raw.where(month == name), tables, name)
+    ensure_table(spark, tables.records)
+    ensure_table(spark, tables.replaced)
+    days = spark.table(tables.records.qualified_name).groupBy("day").agg(F.count(F.lit(1)).alias("n_records"), F.max("landed_at").alias("last_landed"))
+    return days.join(spark.table(tables.replaced.qualified_name).groupBy("day").agg(F.count(F.lit(1)).alias("n_refreshes")), "day")
+
+
+REFRESH_LATE_DAYS_SQL = """
+SELECT CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT rec_id) AS n_records, max(landed_at) AS last_landed,
+       count(DISTINCT date_trunc('month', landed_at AT TIME ZONE 'UTC')) AS n_refreshes
+FROM raw_people WHERE recorded_at IS NOT NULL GROUP BY 1
+"""

@@ -1,4 +1,4 @@
-"""Upkeep of stored layer tables: take back a run, erase a person, and turn text stamps into timestamps."""
+"""Upkeep of stored layer tables: take back a run, recover from a killed one, erase a person, and turn text stamps into timestamps."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from layerflow.functions.stamps import format_run_time, parse_stamp_utc
 from layerflow.operators.transforms import add_constants, project
 from layerflow.plans.layers import DEFAULT_GENDER
 from layerflow.sinks import migrate, overwrite, remove_rows
-from layerflow.tables import TableSpec
+from layerflow.storage import copies_beside
+from layerflow.tables import TableSpec, ensure_table
 
 STAMPED_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("date", T.TimestampType())])
 
@@ -41,6 +42,25 @@ def undo_run(spark: SparkSession, enriched: TableSpec, gold: TableSpec, run_time
     return spark.table(gold.qualified_name)
 
 
+def recover(spark: SparkSession, enriched: TableSpec, gold: TableSpec) -> list[str]:
+    """Bring ``enriched`` and ``gold`` in order after a run that replaces both was killed, at whatever moment.
+
+    A table whose replacement was interrupted gets its former rows back; new rows that could already be
+    read stay. Gold is rebuilt only if it does not hold one row for each named row of enriched, so
+    recovering again changes nothing. Returns the folders with replaced or half-written copies beside
+    the two tables, for the owner of the storage to delete.
+    """
+    for spec in (enriched, gold):
+        ensure_table(spark, spec)
+    names = project(spark.table(enriched.qualified_name), ["name"]).where(F.col("name").isNotNull())
+    wanted = add_constants(names, {"gender": DEFAULT_GENDER})
+    held = spark.table(gold.qualified_name).select(*wanted.columns)
+    both = wanted.withColumn("n", F.lit(1)).unionByName(held.withColumn("n", F.lit(-1)))
+    if not both.groupBy(*wanted.columns).agg(F.sum("n").alias("n")).where("n != 0").isEmpty():
+        overwrite(wanted, gold)
+    return [copy for spec in (enriched, gold) for copy in copies_beside(spark, spec.location)]
+
+
 def erase_person(spark: SparkSession, tables: list[TableSpec], name: str) -> DataFrame:
     """Take every row of a person out of ``tables``, each of which has a ``name`` column.
 

@@ -10,7 +10,7 @@ seen in the data, which overlaps exactly what they would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Target number of interval starts per bucket; buckets widen where starts are sparse.
@@ -61,3 +61,21 @@ def overlapping_pairs(
     return pairs.select(
         F.least("a.id", "b.id").alias("run_a"), F.greatest("a.id", "b.id").alias("run_b"), F.col("a.grp").alias(group_col)
     )
+
+
+def first_end_since(df: DataFrame, at: str, runs: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``: the earliest ``ended_at`` of the ``runs (started_at, ended_at)`` that started at or after ``at``.
+
+    NULL without such a run, and where ``at`` is NULL. Instants are compared within their hour, and
+    hours through one row each, so neither all runs nor all rows are ever sorted together.
+    """
+    asked = df.select(F.col(at).alias("t"), F.lit(None).cast("timestamp").alias("ended"))
+    instants = asked.unionByName(runs.select(F.col("started_at").alias("t"), F.col("ended_at").alias("ended")))
+    instants = instants.where("t IS NOT NULL").groupBy("t").agg(F.min("ended").alias("ended"))
+    instants = instants.withColumn("hour", F.floor(F.unix_micros("t") / F.lit(3_600_000_000)))
+    # Without a partition this window runs in one task; it has a row for each hour of the calendar at most.
+    later = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("hour").agg(F.min("ended").alias("ended")).select("hour", F.min("ended").over(later).alias("later"))
+    same_hour = F.min("ended").over(Window.partitionBy("hour").orderBy(F.desc("t")))
+    ends = instants.withColumn("same_hour", same_hour).join(hours, "hour")
+    return df.join(ends.select(F.col("t").alias(at), F.least("same_hour", "later").alias(name)), at, "left")

@@ -104,17 +104,24 @@ def overwrite(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
     _see_new_files(spark, spec)
 
 
-def overwrite_partitions(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> None:
+def overwrite_partitions(df: DataFrame, spec: TableSpec, *, evolve: bool = True) -> str:
     """Replace the partitions that ``df`` has rows for; all others keep their files.
 
-    The batch is checked as for an append and written in full before any partition is replaced.
-    Partitions are replaced one by one, so after a process that died the batch is written again.
+    The batch is checked as for an append and written in full beside the table before any file is
+    exchanged, so it may be a query on the table itself. A failure puts all partitions back, and after
+    a process that died the next write or ``provision`` does. Returns the folder inside the table's
+    that keeps the old files, which queries do not see, for the owner of the storage to clear.
     """
     if not spec.partition_by:
         raise ValueError(f"table {spec.name} has no partitions")
-    rows = _prepare(df, spec, evolve=evolve)
-    _save(rows, spec, lambda out: _write_files(out, spec, spec.location, mode="overwrite", partitionOverwriteMode="dynamic"))
-    _see_new_files(df.sparkSession, spec)
+    spark, run = df.sparkSession, uuid.uuid4().hex[:16]
+    staged = f"{spec.location.rstrip('/')}.staged-{run}"
+    _save(_prepare(df, spec, evolve=evolve), spec, lambda rows: _write_files(rows, spec, staged))
+    files, location = file_system(spark, spec.location)
+    location, new_rows = files.makeQualified(location), files.makeQualified(file_system(spark, staged)[1])
+    replaced = {moved_under(x, new_rows, location).getParent().toString() for x in files_below(files, new_rows)}
+    held = [x for folder in replaced for x in files_below(files, spark._jvm.org.apache.hadoop.fs.Path(folder))]
+    return _exchange_files(spark, spec, held, staged, run)
 
 
 def replace_partition(df: DataFrame, spec: TableSpec, value: str) -> None:
@@ -206,11 +213,18 @@ def remove_rows(spark: SparkSession, spec: TableSpec, unwanted: Column) -> tuple
     kept = table.where(path.isin([x["file"] for x in held]) & ~F.coalesce(unwanted, F.lit(False)))
     _write_files(kept, spec, staged)
 
+    as_path = lambda uri: spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    old = _exchange_files(spark, spec, [as_path(x["file"]) for x in held], staged, run)
+    return sum(x["count"] for x in held), old
+
+
+def _exchange_files(spark: SparkSession, spec: TableSpec, held: list, staged: str, run: str) -> str:
+    """Put the files of ``staged`` in the place of the files ``held`` by the table, which go to the returned folder."""
     files, location = file_system(spark, spec.location)
     location, new_rows = files.makeQualified(location), files.makeQualified(file_system(spark, staged)[1])
     old = location.suffix(f"/_replaced-{run}")
-    as_path = lambda uri: spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    moves = [(x, moved_under(x, location, old)) for x in (as_path(x["file"]) for x in held)]
+    files.mkdirs(old)  # marks the exchange as begun, also where it replaces nothing
+    moves = [(x, moved_under(x, location, old)) for x in held]
     moves += [(x, moved_under(x, new_rows, location, f"{run}-")) for x in files_below(files, new_rows)]
     done = []
     try:
@@ -223,7 +237,7 @@ def remove_rows(spark: SparkSession, spec: TableSpec, unwanted: Column) -> tuple
         raise
     files.delete(new_rows, True)  # now without rows; as long as it is there, the exchange counts as stopped
     _see_new_files(spark, spec)
-    return sum(x["count"] for x in held), old.toString()
+    return old.toString()
 
 
 def _beside(spec: TableSpec) -> tuple[str, str]:
@@ -232,9 +246,9 @@ def _beside(spec: TableSpec) -> tuple[str, str]:
     return f"{location}.staged-{run}", f"{location}.replaced-{run}"
 
 
-def _write_files(rows: DataFrame, spec: TableSpec, path: str, mode: str = "errorifexists", **more: str) -> None:
-    options = text_format_options(spec.format) | dict(spec.options) | more
-    rows.write.format(spec.format).mode(mode).options(**options).partitionBy(*spec.partition_by).save(path)
+def _write_files(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    options = text_format_options(spec.format) | dict(spec.options)
+    rows.write.format(spec.format).options(**options).partitionBy(*spec.partition_by).save(path)
 
 
 def _see_new_files(spark: SparkSession, spec: TableSpec) -> None:

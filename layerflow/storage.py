@@ -82,6 +82,16 @@ def stopped_exchange(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def copies_beside(spark: SparkSession, location: str) -> list[str]:
+    """The folders with rows that writes have replaced, or never finished, beside a table's own folder."""
+    files, path = file_system(spark, location)
+    if not files.exists(path.getParent()):
+        return []
+    beside = [x.getPath() for x in files.listStatus(path.getParent())]
+    kinds = tuple(f"{path.getName()}.{kind}-" for kind in ("staged", "replaced", "returned"))
+    return sorted(x.toString() for x in beside if x.getName().startswith(kinds))
+
+
 def finish_stopped_exchange(spark: SparkSession, location: str) -> None:
     """Give a table back the rows that it had before an exchange of folders or of files was stopped.
 
