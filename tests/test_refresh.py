@@ -100,3 +100,24 @@ def test_a_lake_filled_by_month_holds_what_one_load_gives(spark, request, scale)
         assert r.gold_rows == total
     by_month = files.groupBy(F.trunc("modified_at", "month").alias("month")).count().collect()
     assert {r["month"]: r["count"] for r in by_month} == {r.month: r.n_files for r in rows}
+
+
+def test_late_records_replace_only_their_days(spark):
+    """Made-up records: one delivered again, one that lands a month late, and one without a recording time."""
+    tables = refresh.DailyRecords.under(*workspace(spark, "test-late-days"))
+    at = lambda month, day: datetime(2026, month, day, 23, 30, tzinfo=timezone.utc)
+    row = lambda rec, name, recorded, landed: (rec, name, 30, "DE", 1, "a.csv", recorded, landed)
+    january = [row(1, "Ada", at(1, 1), at(1, 2)), row(2, "Bob", at(1, 2), at(1, 2)), row(1, "Ada B", at(1, 1), at(1, 3)), row(3, "No", None, at(1, 3))]
+    february = [row(4, "Cleo", at(1, 1), at(2, 1)), row(5, "Dan", at(2, 1), at(2, 1))]
+    merge = lambda rows, name: refresh.merge_late_records(spark, spark.createDataFrame(rows, refresh.RAW_PEOPLE_SCHEMA), tables, name)
+    stored = lambda: sorted((str(r.day), r.rec_id, r.name) for r in spark.table(tables.records.qualified_name).collect())
+    files = lambda: {str(r[0]): r[1] for r in spark.table(tables.records.qualified_name).select("day", "_metadata.file_path").collect()}
+    merge(january, "2026-01")
+    assert stored() == [("2026-01-01", 1, "Ada B"), ("2026-01-02", 2, "Bob")]
+    before = files()
+    for _ in range(2):
+        merge(february, "2026-02")
+        assert stored() == [("2026-01-01", 1, "Ada B"), ("2026-01-01", 4, "Cleo"), ("2026-01-02", 2, "Bob"), ("2026-02-01", 5, "Dan")]
+    assert files()["2026-01-02"] == before["2026-01-02"] and files()["2026-01-01"] != before["2026-01-01"]
+    merge([], "2026-03")
+    assert spark.table(tables.replaced.qualified_name).count() == 4

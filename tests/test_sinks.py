@@ -462,3 +462,21 @@ def test_an_undone_run_leaves_enriched_and_gold(spark, monkeypatch):
             undo_run(spark, enriched, gold)
     assert _rows(undo_run(spark, enriched, gold)) == [("3", "male"), ("4", "male")]
     assert _rows(spark.table(enriched.qualified_name).select("name")) == [("3",), ("4",)]
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_partitions_are_all_replaced_or_none(spark, monkeypatch, moves):
+    """Two files go and three come, one of them in a new partition; the process ends at each of these moves."""
+    schema = T.StructType.fromDDL("n int, code string")
+    spec, rows = _spec(spark, schema, partition_by="code"), lambda *x: spark.createDataFrame(x, schema).coalesce(1)
+    old = [(1, "a"), (2, "b"), (3, "c")]
+    append(rows(*old), spec)
+    with monkeypatch.context() as patch:
+        _dies_at(patch, sinks, "move", moves)
+        with pytest.raises(Killed):
+            sinks.overwrite_partitions(rows((4, "a"), (5, "b"), (6, "d")), spec)
+    sinks.forget(spark, spec)
+    ensure_table(spark, spec)
+    assert _rows(spark.table(spec.qualified_name)) == old
+    sinks.overwrite_partitions(spark.table(spec.qualified_name).where("code = 'a'").selectExpr("n + 3 n", "code"), spec)
+    assert _rows(spark.table(spec.qualified_name)) == [(2, "b"), (3, "c"), (4, "a")]
