@@ -28,7 +28,7 @@ from layerflow.llm.tokenizer_files import WORD_BORDER, TokenizerFile, special_st
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 #: The automaton keeps so many states; beyond that it builds them anew.
-STATES = 100_000
+STATES = 400_000
 #: And so many words, with what they encode to.
 WORDS = 200_000
 
