@@ -129,19 +129,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
 
 
-def person_clusters(raw: DataFrame) -> DataFrame:
-    """Every raw row with the person it resolves to.
+def _normal_name() -> Column:
+    norm = norm_name(F.col("name"))
+    return F.when(norm != "", norm)
 
-    Output: ``rec_id, batch_id, name, person_id`` (the smallest record id of the person),
-    ``person_name`` (its most frequent normalised name) and ``n_names`` (its normalised names).
-    Rows without a name or a plausible age are resolved through their record id alone, and rows
-    without a record id have no person.
+
+def record_persons(raw: DataFrame) -> DataFrame:
+    """``rec_id, person_id`` for the records that have a name and a plausible age in some raw row.
+
+    A person's id is its smallest record id. Every other record is a person of its own.
     """
-    norm = norm_name(F.col("name"))
     rows = raw.select(
-        "rec_id", "batch_id", "name", F.when(norm != "", norm).alias("norm"),
+        "rec_id", strip_marks(_normal_name()).alias("plain"),
         plausible_age(F.col("age")).alias("age"), known_country(F.col("country_code")).alias("country"),
-    ).withColumn("plain", strip_marks(F.col("norm")))
+    )
     known = rows.where(F.col("rec_id").isNotNull() & F.col("plain").isNotNull())
     meant = misspellings(cut_lineage(known.groupBy("plain").agg(F.count(F.lit(1)).alias("n"))))
 
@@ -161,10 +162,21 @@ def person_clusters(raw: DataFrame) -> DataFrame:
     redelivered = named.join(several, "rec_id").select(F.col("first").alias("a"), "b")
 
     labels = connected_components(same_place.unionByName(redelivered)).withColumnRenamed("node", "first")
-    persons = records.select("rec_id", "first").join(labels, "first", "left").select(
+    return records.select("rec_id", "first").join(labels, "first", "left").select(
         "rec_id", F.coalesce("label", "first").alias("person_id")
     )
-    resolved = cut_lineage(rows.join(persons, "rec_id", "left").select(
+
+
+def person_clusters(raw: DataFrame) -> DataFrame:
+    """Every raw row with the person it resolves to.
+
+    Output: ``rec_id, batch_id, name, person_id`` (the smallest record id of the person),
+    ``person_name`` (its most frequent normalised name) and ``n_names`` (its normalised names).
+    Rows without a name or a plausible age are resolved through their record id alone, and rows
+    without a record id have no person.
+    """
+    rows = raw.select("rec_id", "batch_id", "name", _normal_name().alias("norm"))
+    resolved = cut_lineage(rows.join(record_persons(raw), "rec_id", "left").select(
         "rec_id", "batch_id", "name", "norm", F.coalesce("person_id", "rec_id").alias("person_id")
     ))
     written = resolved.where(F.col("norm").isNotNull()).groupBy("person_id", "norm").agg(F.count(F.lit(1)).alias("n"))
