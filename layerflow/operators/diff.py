@@ -8,10 +8,14 @@ values, tell a missing side from a NULL value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.sources.formats import text_format_options
+
 _LEFT = "__left_present"
 _RIGHT = "__right_present"
 
@@ -60,6 +64,48 @@ def diff_rows(left: DataFrame, right: DataFrame, keys: list[str], compare: list[
     return kept.select(*out)
 
 
+def _hashable(df: DataFrame, column: str) -> list[Column]:
+    """What to hash of a column so that its different values differ, which hashes of NULLs don't by themselves."""
+    nested = isinstance(df.schema[column].dataType, (T.ArrayType, T.StructType, T.VariantType))
+    value = F.to_json(F.struct(column), text_format_options("json")) if nested else F.col(column)
+    return [F.col(column).isNull(), value]
+
+
+def changed_groups(left: DataFrame, right: DataFrame, keys: list[str], compare: list[str],
+                   n_groups: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables whose keys fall in a group that the tables do not hold alike.
+
+    Keys are dealt into ``n_groups`` groups by hash. Each table is reduced to one digest a group where it
+    is read, which is all that moves: the number of rows and the sums of two 64-bit row hashes, so the
+    order of rows has no part in it and repeated rows count. Equal rows always give equal digests.
+    """
+    cols = list(dict.fromkeys(keys + compare))
+    group = F.pmod(F.xxhash64(*keys), F.lit(n_groups)).cast("int")
+
+    def digests(df: DataFrame, sign: int) -> DataFrame:
+        parts = reduce(lambda found, c: found + _hashable(df, c), cols, [])
+        hashed = df.select(group.alias("group"), F.xxhash64(F.lit(1), *parts).alias("h1"), F.xxhash64(F.lit(2), *parts).alias("h2"))
+        # Sums of half hashes stay within a long for two billion rows a group.
+        halves = [half for h in ("h1", "h2") for half in (F.col(h).bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+        return hashed.groupBy("group").agg(
+            (F.count(F.lit(1)) * sign).alias("d0"), *[(F.sum(x) * sign).alias(f"d{i}") for i, x in enumerate(halves, 1)]
+        )
+
+    sums = [f"d{i}" for i in range(5)]
+    both = digests(left, 1).unionByName(digests(right, -1)).groupBy("group").agg(*[F.sum(x).alias(x) for x in sums])
+    changed = both.where(" OR ".join(f"{x} != 0" for x in sums)).select(F.col("group").alias("__group"))
+    # At most n_groups integers, so a copy for each executor is small.
+    return tuple(df.join(F.broadcast(changed), group == F.col("__group"), "left_semi") for df in (left, right))
+
+
+def diff_large(left: DataFrame, right: DataFrame, keys: list[str], compare: list[str], n_groups: int = 1 << 16) -> DataFrame:
+    """:func:`diff_rows` for large tables with few differences: only groups of keys that differ are shuffled.
+
+    Both tables are read twice. Choose ``n_groups`` well above the number of changes that is expected.
+    """
+    return diff_rows(*changed_groups(left, right, keys, compare, n_groups), keys, compare)
+
+
 def fill_blanks(df: DataFrame) -> DataFrame:
     """Replace NULL by '' in string columns only; other columns keep NULL."""
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerflow.sources.formats import text_format_options
 from layerflow.storage import stopped_exchange
 from layerflow.tables import TableSpec, stored_schema, table_exists
 
-__all__ = ["read_path", "read_table", "read_input", "read_landing", "text_format_options"]
+__all__ = ["read_path", "read_table", "read_input", "read_landing", "read_landing_lines", "text_format_options"]
 
 
 def read_path(
@@ -60,3 +61,18 @@ def read_landing(spark: SparkSession, uri: str, glob: str | None = None) -> Data
     return reader.load(uri).selectExpr(
         "path", "modificationTime AS modified_at", "length", "content"
     )
+
+
+def read_landing_lines(spark: SparkSession, uri: str, glob: str = "*.{txt,json}") -> DataFrame:
+    """The lines of landed text files: ``path, modified_at, block_start, line``.
+
+    Unlike :func:`read_landing` this never holds a file in memory: Spark splits large ones into blocks
+    at line breaks. ``block_start`` is the block's first byte. Paths are written as there.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n").text(uri)
+    # The metadata's path is percent-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(
+        F.regexp_replace(path, "^file:/+", "file:/").alias("path"), F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block_start"), F.col("value").alias("line"),
+    )
