@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerflow.functions.texts import guarded, unguarded
 from layerflow.jobs import ENRICHED_PEOPLE_SCHEMA, RAW_PEOPLE_SCHEMA, workspace
+from layerflow.operators.diff import changed_groups
 from layerflow.operators.transforms import stamp
 from layerflow.plans.layers import DEFAULT_GENDER, DEFAULT_RUN_TIME, LayerSet, enrich_step, gold_step
 from layerflow.plans.pipeline import run
@@ -113,8 +115,8 @@ def raw_to_enriched_by_country(
     spec = spec_named(specs_from_listing(read_input(spark, folder, "table_specs")), "enriched_people_by_country")
     spec = spec.rebased(root, suffix)
     batch = stamp(valid_raw(read_input(spark, folder, "raw_people")), run_time, "date").select(*spec.columns)
-    append(batch, spec)
-    return spark.table(spec.qualified_name).select(*spec.columns)
+    append(guarded(batch, "country_code"), spec)
+    return unguarded(spark.table(spec.qualified_name).select(*spec.columns), "country_code")
 
 
 RAW_TO_ENRICHED_BY_COUNTRY_SQL = """
@@ -128,8 +130,9 @@ def _round_trip(spark: SparkSession, df: DataFrame, fmt: str, label: str) -> Dat
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
     spec = TableSpec(f"people_{fmt}", schema,
                      fmt, f"{root}/people_{fmt}", f"layer{suffix}")
-    append(df, spec)
-    return spark.table(spec.qualified_name).select(*df.columns)
+    texts = [f.name for f in df.schema.fields if fmt == "csv" and isinstance(f.dataType, T.StringType)]
+    append(guarded(df, *texts), spec)
+    return unguarded(spark.table(spec.qualified_name).select(*df.columns), *texts)
 
 
 def json_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,12 +153,12 @@ def partition_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per partition when the raw layer is written partitioned by country code.
 
     The partitioned copy is read back with the declared schema, so values such as
-    '007' or 'de' keep their type and case and NULL reads back as NULL.
+    '007' or 'de' keep their type and case, and NULL and '' stay apart.
     """
     root, _ = workspace(spark, "partition-layout")
     path = f"{root}/raw_people_by_country"
-    write_path(read_input(spark, folder, "raw_people"), path, "parquet", partition_by=("country_code",))
-    back = read_path(spark, path, RAW_PEOPLE_SCHEMA, "parquet")
+    write_path(guarded(read_input(spark, folder, "raw_people"), "country_code"), path, "parquet", partition_by=("country_code",))
+    back = unguarded(read_path(spark, path, RAW_PEOPLE_SCHEMA, "parquet"), "country_code")
     return back.groupBy("country_code").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -183,13 +186,16 @@ def multiset_diff(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def table_self_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Diff the raw layer against its own copy written and read back; finds nothing."""
+    """Diff the raw layer against its own copy written and read back; finds nothing.
+
+    Rows are only compared, and shuffled, for groups of records whose digests differ.
+    """
     root, _ = workspace(spark, "self-diff")
     raw = read_input(spark, folder, "raw_people")
     path = f"{root}/raw_people"
     write_path(raw, path)
     back = read_path(spark, path, raw.schema)
-    return multiset_diff(raw, back).select("rec_id", "side")
+    return multiset_diff(*changed_groups(raw, back, ["rec_id"], raw.columns)).select("rec_id", "side")
 
 
 TABLE_SELF_DIFF_SQL = "SELECT rec_id, 'left' AS side FROM raw_people WHERE false"
