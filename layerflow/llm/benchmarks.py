@@ -32,9 +32,8 @@ _EDGES = [round(i * BITS / BLOCKS) for i in range(BLOCKS + 1)]
 
 
 def shingles(text: str) -> np.ndarray:
-    """Hashes of the text's five-word shingles in order, without regard to case and marks; none below five words."""
-    words = word_hashes(text.lower().encode().translate(_SEPARATE).decode())
-    return shingle_hashes(words, WORDS) if len(words) >= WORDS else words[:0]
+    """Hashes of the text's five-word shingles in order, without regard to case and marks; a shorter text is one shingle."""
+    return shingle_hashes(word_hashes(text.lower().encode().translate(_SEPARATE).decode()), WORDS)
 
 
 def fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -120,8 +119,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_ids, similarity`` for every row of ``docs (doc_id, text)``.
 
     ``item_ids`` lists the items of ``benchmark (item_id, text)`` found in the text, in order, and
-    ``similarity`` is the largest of theirs (null: none found). Null texts and items, and items of
-    fewer than five words, match nothing. Other columns are ignored. Benchmarks too large to be
+    ``similarity`` is the largest of theirs (null: none found). An item of fewer than five
+    words is found where it is the whole text, as within longer ones it would match common phrases.
+    Null texts and items, and those without words, match nothing. Repeated rows are judged alike, and
+    other columns are ignored. Benchmarks too large to be
     sent at once are taken in parts, each against all documents.
     """
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).selectExpr("cast(item_id as long) item_id", "text")

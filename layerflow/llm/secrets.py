@@ -31,6 +31,8 @@ LEARNED = "format"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 #: So many distinct matched values, chosen by hash, are learned from.
 SAMPLE = 600
+#: Longer values teach nothing about a format, but would add a state for each character.
+LONGEST_EXAMPLE = 200
 SYMBOLS = 64
 PLACEHOLDER = "[credential removed]"
 
@@ -144,11 +146,14 @@ class FormatAutomaton:
 
 
 def learn_formats(docs: DataFrame) -> FormatAutomaton:
-    """Learns from ``SAMPLE`` distinct values that the fixed patterns find anywhere in ``docs (text)``."""
+    """Learns from ``SAMPLE`` distinct values that the fixed patterns find anywhere in ``docs (text)``.
+
+    Values of more than ``LONGEST_EXAMPLE`` characters are not learned from; they are still found.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            values = {v for x in batch.column("text").to_pylist() if x for v in base_values(x) if len(v) <= 200}
+            values = {v for x in batch.column("text").to_pylist() if x for v in base_values(x) if len(v) <= LONGEST_EXAMPLE}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(values), pa.string())], ["value"])
 
     values = docs.select("text").mapInArrow(run, "value string").distinct()

@@ -58,10 +58,12 @@ def test_the_index_finds_everything_within_the_radius():
 def test_rows(spark, monkeypatch):
     items, docs = made_up()
     schema = "doc_id long, text string"
-    table = spark.createDataFrame([*docs, (900, None), (901, "")], schema).selectExpr("*", "1 as similarity")
-    benchmark = spark.createDataFrame([*items, (70, None), (71, "too short")], "item_id long, text string")
+    table = spark.createDataFrame([*docs, (900, None), (901, ""), (902, "Too short!"), (903, "this is too short"), (904, "?!")], schema).selectExpr("*", "1 as similarity")
+    benchmark = spark.createDataFrame([*items, (70, None), (71, "too short"), (72, "...")], "item_id long, text string")
     whole = sorted(map(tuple, benchmarks.find_leaks(table, benchmark).collect()))
-    assert whole == [(i, sorted(x := brute_force(items, t)), max(x.values(), default=None)) for i, t in docs] + [(900, [], None), (901, [], None)]
+    assert whole == [(i, sorted(x := brute_force(items, t)), max(x.values(), default=None)) for i, t in docs] + [
+        (900, [], None), (901, [], None), (902, [71], 1.0), (903, [], None), (904, [], None)
+    ]
     monkeypatch.setattr(benchmarks, "PART_BYTES", 3000)
     assert sorted(map(tuple, benchmarks.find_leaks(table, benchmark).collect())) == whole
     assert benchmarks.find_leaks(table, benchmark.limit(0)).where("size(item_ids) > 0").count() == 0
