@@ -128,3 +128,24 @@ def test_components_on_synthetic_graphs(spark):
         got[r["label"]].add(r["node"])
     assert {frozenset(v) for v in got.values()} == {frozenset(v) for v in want.values()}
     assert all(label == min(members) for label, members in got.items())
+
+
+def test_names_are_normalised_once_per_spelling(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from layerflow.operators import identity
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        calls.add(1)
+        return name.lower()
+
+    monkeypatch.setattr(identity, "norm_name", F.udf(counted, "string"))
+    raw = spark.range(3000).select(
+        F.col("id").alias("rec_id"), F.lit(1).cast("long").alias("batch_id"), F.lit("Anna Bergstrom").alias("name"),
+        (F.col("id") % 3 + 20).cast("int").alias("age"), F.lit("SE").alias("country_code"),
+    )
+    rows = person_clusters(raw).groupBy("person_id", "n_names").count().collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 1000), (1, 1, 1000), (2, 1, 1000)]
+    assert calls.value < 100
