@@ -400,8 +400,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.sum(F.when(~present, F.col("n")).otherwise(0)).alias("n_null"),
         F.count(F.when(present, True)).alias("n_distinct"),
         F.min("l").alias("lo_l"), F.max("l").alias("hi_l"),
-        F.min("s").alias("lo_s"), F.max("s").alias("hi_s"),
     )
+    # Spark sorts the rows of a grouped minimum over texts, but not of one over the whole table.
+    texts = [(i, F.col(f.name).cast("string")) for i, f in enumerate(fields) if not isinstance(f.dataType, numeric)]
+    if texts:
+        ends = df.agg(F.array(*[
+            F.struct(F.lit(i).alias("i"), F.min(c).alias("lo_s"), F.max(c).alias("hi_s")) for i, c in texts
+        ]).alias("ends"))
+        stats = stats.join(ends.select(F.inline("ends")), "i", "left")
 
     def text(prefix):
         out = None

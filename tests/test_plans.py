@@ -70,3 +70,13 @@ def test_batch_jobs_stay_in_the_jvm(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan, (job.__name__, python_node)
+
+
+def test_column_profile_does_not_sort_its_values(spark):
+    from layerflow.jobs.people import profile_columns
+
+    rows = spark.createDataFrame([("b", 1), ("a", 2), (None, 2)], "name string, age int")
+    profile = profile_columns(rows)
+    assert "SortAggregate(key=[i#" not in profile._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(x) for x in profile.collect()}
+    assert found == {("name", 3, 1, 2, "a", "b"), ("age", 3, 0, 2, "1", "2")}
