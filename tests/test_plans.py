@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerflow.jobs import landing, layers, people, runs, schemas, snapshots
+from layerflow.operators.identity import misspellings
 from layerflow.sinks import append
 from layerflow.sources import read_input
 from layerflow.storage import scratch_dir
@@ -80,3 +81,11 @@ def test_column_profile_does_not_sort_its_values(spark):
     assert "SortAggregate(key=[i#" not in profile._jdf.queryExecution().executedPlan().toString()
     found = {tuple(x) for x in profile.collect()}
     assert found == {("name", 3, 1, 2, "a", "b"), ("age", 3, 0, 2, "1", "2")}
+
+
+def test_patterns_of_names_are_made_once_and_in_many_tasks(spark):
+    names = spark.createDataFrame([("anna berg", 20), ("amna berg", 1)], "plain string, n long")
+    assert [tuple(x) for x in misspellings(names).collect()] == [("amna berg", "anna berg")]
+    plan = plan_of(misspellings(names))
+    assert plan.count("Generate explode(concat(") == 1, plan
+    assert "REPARTITION_BY_NUM" in plan, plan
