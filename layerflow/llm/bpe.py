@@ -14,6 +14,7 @@ built when a text first reaches them, and are then only looked up.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
 import json
 import re
@@ -186,6 +187,8 @@ class ByteBpe:
         for values in (self._words, self._after_space, self.automaton.spelled):
             values.forget()
         self.automaton.forget()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     def _spell(self, word: str) -> str:
         return ",".join(map(str, self.automaton.encode(word)))

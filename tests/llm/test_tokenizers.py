@@ -53,6 +53,18 @@ def test_states_that_are_built_anew_change_nothing(monkeypatch):
         assert ours.encode(text) == ",".join(map(str, library.encode(text, add_special_tokens=False).ids)), text[:60]
 
 
+def test_forgetting_gives_memory_back_to_the_system():
+    used = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+    pick, ours = random.Random(7), bpe.ByteBpe(TokenizerFile.read(PATH))
+    ours.forget()
+    before = used()
+    for _ in range(400):
+        ours.encode(" ".join("".join(pick.choices("etaoinshrdlu", k=9)) for _ in range(200)))
+    full = used()
+    ours.forget()
+    assert full - used() > 0.7 * (full - before) > 0
+
+
 def test_bpe_over_rows(spark):
     docs = spark.createDataFrame([(1, "the <|endoftext|> end", 9), (2, None, 9), (3, "", 9)], "doc_id long, text string, n_tokens int")
     rows = {r.doc_id: r for r in bpe.encode_and_decode(docs, PATH, with_ids=True).collect()}
