@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages a training corpus goes through, in order.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return documents with the columns they came with.
+corpus tables. All but the last return documents with the columns they came with. Whatever Python
+does to texts is stored within the stage, as only there it gets them in small batches.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replaces credentials in the texts, and counts the characters anew."""
-    cleaned = secrets.remove_secrets(docs, secrets.learn_formats(docs))
+    cleaned = stored(secrets.remove_secrets(docs, secrets.learn_formats(docs)), "corpus-cleaned")
     kind = docs.schema["n_chars"].dataType if "n_chars" in docs.columns else None
     return cleaned.withColumn("n_chars", F.length("text").cast(kind)) if kind else cleaned
 
@@ -49,7 +50,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids``: what a model is trained on."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return bpe.encode_and_decode(docs, tokenizer, with_ids=True).drop("decoded")
+    return stored(bpe.encode_and_decode(docs, tokenizer, with_ids=True).drop("decoded"), "corpus-encoded")
 
 
 STAGES = [

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerflow.llm.shared import in_slices
+from layerflow.llm.shared import in_slices, small_batches
 
 FEATURES = 1 << 13
 #: At most so many labelled texts of each language are learned from, chosen by a hash of their ids.
@@ -132,7 +132,8 @@ def fit(labelled: DataFrame) -> LanguageModel:
 
     # The chosen ids are bounded by the sample size, so they are small enough to broadcast.
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    found = sample.select("lang", "text").mapInArrow(to_vectors, "lang string, places binary, values binary").collect()
+    with small_batches(labelled.sparkSession):
+        found = sample.select("lang", "text").mapInArrow(to_vectors, "lang string, places binary, values binary").collect()
     rows = np.zeros((len(found), FEATURES), np.float32)
     for row, x in zip(rows, found):
         row[np.frombuffer(x["places"], np.uint16)] = np.frombuffer(x["values"], np.float32)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerflow.llm.shared import in_slices
+from layerflow.llm.shared import in_slices, small_batches
 
 #: (kind, pattern, group to measure, its least length), in the order in which equal starts are listed.
 PATTERNS = (
@@ -157,7 +157,9 @@ def learn_formats(docs: DataFrame) -> FormatAutomaton:
             yield pa.RecordBatch.from_arrays([pa.array(sorted(values), pa.string())], ["value"])
 
     values = docs.select("text").mapInArrow(run, "value string").distinct()
-    return FormatAutomaton([x["value"] for x in values.orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()])
+    with small_batches(docs.sparkSession):
+        examples = values.orderBy(F.xxhash64("value"), "value").limit(SAMPLE).collect()
+    return FormatAutomaton([x["value"] for x in examples])
 
 
 def all_spans(text: str, formats: FormatAutomaton) -> list[Span]:

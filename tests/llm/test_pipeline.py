@@ -35,3 +35,11 @@ def test_each_stage_takes_effect(spark):
     assert secret not in cleaned.text and cleaned.text.endswith(" ok") and cleaned.n_chars == len(cleaned.text)
     encoded = corpus_pipeline.run(spark, folder)
     assert sorted(r.doc_id for r in encoded.collect()) == [1, 5, 7] and encoded.where("n_tokens = size(ids)").count() == 3
+
+
+def test_texts_that_python_changed_are_stored_by_their_stage(spark):
+    """A plan with the Python step in it would run with the large batches of whoever reads it."""
+    docs = spark.createDataFrame([(1, prose(0))], "doc_id long, text string")
+    for stage in (corpus_pipeline.without_secrets, corpus_pipeline.token_ids):
+        plan = stage(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan parquet" in plan and "MapInArrow" not in plan
